@@ -42,17 +42,18 @@ def _norm(v, digits: int):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
 def _epoch_spark(df):
-    """Timestamps as epoch microseconds, so that instants beyond year 9999 compare too."""
+    """Timestamps as epoch microseconds and dates as epoch days, so that values
+    beyond year 9999 compare too."""
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
     cols = []
@@ -61,6 +62,8 @@ def _epoch_spark(df):
             cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
         elif isinstance(f.dataType, T.TimestampNTZType):
             cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+        elif isinstance(f.dataType, T.DateType):
+            cols.append(F.unix_date(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -73,6 +76,8 @@ def _epoch_sql(con, sql: str) -> str:
         quoted = '"' + name.replace('"', '""') + '"'
         if str(typ).startswith("TIMESTAMP"):
             cols.append(f"epoch_us({quoted}) AS {quoted}")
+        elif str(typ) == "DATE":
+            cols.append(f"CAST(datediff('day', DATE '1970-01-01', {quoted}) AS INTEGER) AS {quoted}")
         else:
             cols.append(quoted)
     return f"SELECT {', '.join(cols)} FROM ({sql})"

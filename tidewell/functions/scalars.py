@@ -31,8 +31,7 @@ def _col(c) -> Column:
 def lenient_double(c) -> Column:
     """Text read as a decimal number; anything else (junk, empty, NULL) is NULL."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT),
-                  F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("double"))
+    return F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("double")
 
 
 def lenient_int(c) -> Column:
@@ -43,7 +42,7 @@ def lenient_int(c) -> Column:
     """
     c = _col(c)
     exact = F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("decimal(38,9)")
-    return F.when(c.rlike(DECIMAL_TEXT), F.bround(exact, 0).try_cast("int"))
+    return F.bround(exact, 0).try_cast("int")
 
 
 def lenient_local_timestamp(c) -> Column:

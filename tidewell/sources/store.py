@@ -29,25 +29,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version folder of a table, or None."""
+def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
-        return None
+        return []
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if (status.isDirectory() and name.startswith("v")
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS))):
             names.append(name)
-    return os.path.join(table_dir, max(names)) if names else None
+    return sorted(names)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of a table, or None."""
+    names = _committed_versions(spark, table_dir)
+    return os.path.join(table_dir, names[-1]) if names else None
+
+
+def version_before(spark: SparkSession, table_dir: str, version: str) -> str | None:
+    """The newest committed version older than ``version``, or None."""
+    names = [n for n in _committed_versions(spark, table_dir) if n < version]
+    return os.path.join(table_dir, names[-1]) if names else None
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
-                  partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as the new version of the table; returns the version folder."""
-    path = os.path.join(table_dir, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    writer = df.write.mode("errorifexists").format(fmt)
+                  partition_by: tuple[str, ...] = (), version: str | None = None) -> str:
+    """Write ``df`` as a new version of the table; returns the version folder.
+
+    Versions are named by write time unless ``version`` names one (for
+    example after a streaming batch id).  A named version that is already
+    committed is kept as it is, so replaying the write is idempotent; a
+    half-written attempt of it is replaced.
+    """
+    spark = df.sparkSession
+    name = version or f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(table_dir, name)
+    if version is not None and exists(spark, os.path.join(path, SUCCESS)):
+        return path
+    writer = df.write.mode("overwrite" if version is not None else "errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -112,3 +112,11 @@ def test_wellness_marts_build_replaces_on_rerun(spark, sf_tiny):
     second = sorted(spark_rows(builds.wellness_marts_build(spark, sf_tiny)).elements(),
                     key=repr)
     assert first == second and first
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_incremental_refresh_equals_full_rebuild(spark, sf_small, odd_dir, duck_small, duck_odd,
+                                                 where):
+    data_dir, con = (sf_small, duck_small) if where == "small" else (odd_dir, duck_odd)
+    assert_same(builds.incremental_refresh(spark, data_dir), con,
+                builds_sql.INCREMENTAL_REFRESH_SQL)

@@ -198,3 +198,25 @@ def nightly_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     landed = Raw(spark, data_dir).table("api_responses")
     return load_responses(spark, landed, run_dir(spark, "nightly_feed_load"))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply landed sleep loads month by month (in fetch order) as merges by record id.
+
+    The batches are the calendar months of ``fetched_at``; their list is the
+    only thing collected.  The result equals one full rebuild from all loads.
+    """
+    from tidewell.operators import incremental
+    prepare(spark)
+    root = run_dir(spark, "incremental_refresh")
+    loads = incremental.typed_loads(
+        responses.load_sleep(Raw(spark, data_dir).table("api_responses")))
+    month = F.trunc("fetched_at", "month")
+    months = [r["m"] for r in loads.select(month.alias("m")).distinct().orderBy("m").collect()]
+    table, weekly = os.path.join(root, "sleep"), os.path.join(root, "weekly_sleep")
+    for i, m in enumerate(months):
+        incremental.apply_batch(spark, table, weekly, os.path.join(root, "staging", f"{i:04d}"),
+                                loads.where(month == F.lit(m)))
+    if not months:
+        return incremental.latest_per_id(loads).select(*incremental.TABLE_COLUMNS)
+    return incremental.read_table(spark, table)

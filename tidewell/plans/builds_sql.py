@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewell.plans.wellness_sql import LONGEST_CTE, STG_SLEEP_CTE
+from tidewell.plans.wellness_sql import LONGEST_CTE, STG_SLEEP_CTE, _dbl
 from tidewell.sources.responses import ACTIVITY_FIELDS, SLEEP_FIELDS
 
 EMPTY_FEED_MARTS_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE}
@@ -89,3 +89,25 @@ SELECT feed, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, count(*) AS
   CAST(coalesce(sum(record_count) FILTER (WHERE status = 'loaded'), 0) AS BIGINT) AS records,
   count(DISTINCT subject_id) FILTER (WHERE status = 'loaded') AS subjects
 FROM status GROUP BY ALL"""
+
+INCREMENTAL_REFRESH_SQL = f"""WITH {_LOADABLE}, {_data_elements('sleep')},
+loads AS (
+  SELECT response_id, subject_id, fetched_at, position, {_fields(SLEEP_FIELDS)}
+  FROM elements WHERE json_type(e) = 'OBJECT'),
+typed AS (
+  SELECT id, subject_id,
+    CASE WHEN regexp_matches(day, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN TRY_CAST(day AS DATE) END AS day,
+    {_dbl('total_sleep_duration')} AS total_sleep_duration,
+    {_dbl('rem_sleep_duration')} AS rem_sleep_duration,
+    {_dbl('deep_sleep_duration')} AS deep_sleep_duration,
+    {_dbl('efficiency')} AS efficiency,
+    {_dbl('lowest_heart_rate')} AS hr_lowest,
+    {_dbl('average_heart_rate')} AS hr_average,
+    response_id, fetched_at, position
+  FROM loads WHERE id IS NOT NULL)
+SELECT id, subject_id, day, total_sleep_duration, rem_sleep_duration, deep_sleep_duration,
+  efficiency, hr_lowest, hr_average, response_id
+FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY fetched_at DESC, response_id DESC, position DESC) AS rn FROM typed)
+WHERE rn = 1"""

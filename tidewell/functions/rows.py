@@ -18,3 +18,18 @@ def keep_where(df: DataFrame, condition: Column, columns: Sequence) -> DataFrame
     """
     row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
     return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    For CPU-heavy per-row work (parsing JSON bodies or messages) over inputs
+    stored in few large splits, such as one big row group or one topic
+    partition, a cheap shuffle of the raw rows lets every core take part.
+    Inputs that already arrive in enough partitions are left alone.
+    """
+    spark = df.sparkSession
+    target = parallelism or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

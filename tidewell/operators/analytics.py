@@ -36,28 +36,26 @@ def metric_correlations(daily: DataFrame, metrics: Sequence[str] = CORRELATION_M
                         keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Sample Pearson r per subject for every metric pair, over rows where both are set.
 
-    All pairs are aggregated in one pass (one shuffle by subject), then
-    unpivoted to one row per pair.  r is NULL below two pairs or when either
-    side is constant (zero standard deviation).
+    Each daily row is unpivoted into one row per pair, then one aggregation
+    (partial, then one shuffle by subject and pair) gives the count,
+    covariance and standard deviations over the rows where both are set.  r is NULL below two
+    pairs or when either side is constant (zero standard deviation).
     """
     keys = list(keys)
-    aggs, pairs = [], []
-    for i, (mx, my) in enumerate(combinations(metrics, 2)):
-        both = F.col(mx).isNotNull() & F.col(my).isNotNull()
-        x = F.when(both, F.col(mx).cast("double"))
-        y = F.when(both, F.col(my).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
-                 F.stddev_samp(x).alias(f"sx{i}"), F.stddev_samp(y).alias(f"sy{i}")]
-        pairs.append((i, mx, my))
-    wide = daily.groupBy(*keys).agg(*aggs)
-    rows = F.array(*[
+    pairs = F.array(*[
         F.struct(F.lit(mx).alias("metric_x"), F.lit(my).alias("metric_y"),
-                 F.col(f"n{i}").alias("n_pairs"),
-                 F.when(F.col(f"n{i}") >= 2,
-                        F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}")))
-                 .alias("r"))
-        for i, mx, my in pairs])
-    return wide.select(*keys, F.inline(rows))
+                 F.col(mx).cast("double").alias("x"), F.col(my).cast("double").alias("y"))
+        for mx, my in combinations(metrics, 2)])
+    long = daily.select(*keys, F.inline(pairs))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = long.groupBy(*keys, "metric_x", "metric_y").agg(
+        F.count_if(both).alias("n_pairs"),
+        F.covar_samp(x, y).alias("c"),
+        F.stddev_samp(x).alias("sx"),
+        F.stddev_samp(y).alias("sy"))
+    r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
+    return stats.select(*keys, "metric_x", "metric_y", "n_pairs", r.alias("r"))
 
 
 def weekly_trend(weekly: DataFrame, metrics: Sequence[str] = TREND_METRICS,

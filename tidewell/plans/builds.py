@@ -143,27 +143,27 @@ def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sleep records unwrapped from landed responses."""
-    return responses.load_sleep(Raw(spark, data_dir).table("api_responses"))
+    return responses.load_sleep(Raw(spark, data_dir).responses())
 
 
 def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw activity records unwrapped from landed responses."""
-    return responses.load_activity(Raw(spark, data_dir).table("api_responses"))
+    return responses.load_activity(Raw(spark, data_dir).responses())
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw weather rows from landed responses."""
-    return responses.load_weather(Raw(spark, data_dir).table("api_responses"))
+    return responses.load_weather(Raw(spark, data_dir).responses())
 
 
 def load_repo_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository events from landed responses."""
-    return responses.load_repo_events(Raw(spark, data_dir).table("api_responses"))
+    return responses.load_repo_events(Raw(spark, data_dir).responses())
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load outcomes per feed and fetch day."""
-    status = responses.load_status(Raw(spark, data_dir).table("api_responses"))
+    status = responses.load_status(Raw(spark, data_dir).responses())
     return responses.load_audit(status)
 
 
@@ -196,7 +196,7 @@ def load_responses(spark: SparkSession, landed: DataFrame, warehouse: str) -> Da
 def nightly_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed response into the raw tables and return one audit row each."""
     prepare(spark)
-    landed = Raw(spark, data_dir).table("api_responses")
+    landed = Raw(spark, data_dir).responses()
     return load_responses(spark, landed, run_dir(spark, "nightly_feed_load"))
 
 
@@ -210,7 +210,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = run_dir(spark, "incremental_refresh")
     loads = incremental.typed_loads(
-        responses.load_sleep(Raw(spark, data_dir).table("api_responses")))
+        responses.load_sleep(Raw(spark, data_dir).responses()))
     month = F.trunc("fetched_at", "month")
     months = [r["m"] for r in loads.select(month.alias("m")).distinct().orderBy("m").collect()]
     table, weekly = os.path.join(root, "sleep"), os.path.join(root, "weekly_sleep")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewell.functions.rows import spread
 from tidewell.operators import marts, staging
 from tidewell.session import prepare
 from tidewell.sources.tables import read_table
@@ -19,6 +20,10 @@ class Raw:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def responses(self) -> DataFrame:
+        """Landed API responses, spread over the cores for body parsing."""
+        return spread(self.table("api_responses"))
+
     # staged relations
     def stg_sleep(self) -> DataFrame:
         return staging.stg_sleep(self.table("sleep_records"))

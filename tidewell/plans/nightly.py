@@ -70,7 +70,7 @@ def nightly_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain over the landed responses of a data folder."""
     prepare(spark)
     root = run_dir(spark, "nightly_end_to_end")
-    landed = Raw(spark, data_dir).table("api_responses")
+    landed = Raw(spark, data_dir).responses()
     audit = load_responses(spark, landed, os.path.join(root, "raw"))
     relations = build_from_loads(spark, landed, os.path.join(root, "marts"))
     tests = run_data_tests(spark, relations, os.path.join(root, "tests"))

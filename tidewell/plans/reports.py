@@ -56,7 +56,7 @@ def commits_per_day_json(spark: SparkSession, data_dir: str) -> DataFrame:
     Each landed push event keeps its JSON text; its time is at ``$.created_at``
     and its commits are the elements of ``$.payload.commits``.
     """
-    events = responses.repo_event_json(Raw(spark, data_dir).table("api_responses"))
+    events = responses.repo_event_json(Raw(spark, data_dir).responses())
     pushes = events.where(F.get_json_object("event_json", "$.type") == F.lit("PushEvent"))
     return reports.commits_per_day_json(pushes, "event_json", "$.created_at",
                                         count_path="$.payload.commits")

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.rows import spread
 from tidewell.session import prepare, run_dir
 from tidewell.sources import store
 from tidewell.sources.tables import HR_EVENT_LOG, table_path
@@ -28,27 +29,37 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_files(prepare(spark), table_path(data_dir, "hr_event_log"), HR_EVENT_LOG)
 
 
-def _drain_to_parquet(stream: DataFrame, out: str) -> DataFrame:
-    """Run an append-only stream into a Parquet sink until the input is drained."""
+def _drain_batches(stream: DataFrame, transform, out: str) -> DataFrame:
+    """Run ``transform`` over each micro-batch until the input is drained.
+
+    Each batch is spread over the cores before the per-row work and written
+    into its own ``batch_id`` partition, so a replayed batch rewrites only
+    itself.
+    """
     spark = stream.sparkSession
-    query = (stream.writeStream.format("parquet")
-             .option("path", os.path.join(out, "data"))
-             .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(os.path.join(out, "data"))
+    data = os.path.join(out, "data")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(spread(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(data))
+
+    (stream.writeStream.foreachBatch(write)
+     .option("checkpointLocation", os.path.join(out, "_checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(data).drop("batch_id")
 
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode outcome of every message of the topic."""
-    return _drain_to_parquet(decode.classify(_topic(spark, data_dir)),
-                             run_dir(spark, "stream_decode"))
+    return _drain_batches(_topic(spark, data_dir), decode.classify,
+                          run_dir(spark, "stream_decode"))
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages of the topic with their reason."""
-    return _drain_to_parquet(decode.rejects(_topic(spark, data_dir)),
-                             run_dir(spark, "stream_rejects"))
+    return _drain_batches(_topic(spark, data_dir), decode.rejects,
+                          run_dir(spark, "stream_rejects"))
 
 
 def run_ingest(spark: SparkSession, source: DataFrame, paths: ingest.IngestPaths) -> None:
@@ -75,7 +86,8 @@ def heart_rate_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: accepted messages so far and the last non-null bpm."""
     out = run_dir(spark, "stream_running_stats")
-    accepted = decode.accepted(_topic(spark, data_dir))
+    parallelism = spark.sparkContext.defaultParallelism
+    accepted = decode.accepted(_topic(spark, data_dir).repartition(parallelism))
     summaries.start_running_stats(accepted, os.path.join(out, "stats"),
                                   os.path.join(out, "_checkpoint")).awaitTermination()
     return store.read_current(spark, os.path.join(out, "stats"))

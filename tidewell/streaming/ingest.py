@@ -3,17 +3,16 @@
 The source is the topic (Kafka) or, offline, a folder of landed message files
 with Kafka's columns.  Each micro-batch is typed with
 :mod:`tidewell.streaming.decode`; accepted events get ids and are appended to
-the event table, rejects go to their own table with a reason.
-
-Ids and replays: a batch's ids are ``base + (offset - first offset of the
-partition in the batch) + the spans of the batch's earlier partitions + 1``,
-where ``base`` is the end of the id range of all earlier batches, read from a
-small per-batch ledger.  So ids are positive, distinct, increase with offset
-inside a partition and with arrival across batches, and are a pure function
-of the batch: a batch replayed after a restart (same batch id, same offsets,
-as Structured Streaming guarantees from its offset log) rewrites exactly the
-same rows into its own ``batch_id=N`` partition.  Only the per-partition
-offset bounds of a batch (one row per topic partition) reach the driver.
+the event table, rejects go to the reject table with a reason (both are
+partitions of one typed-message dataset, so each batch is decoded once).
+
+Ids are a pure function of the message's place in the topic:
+``offset * PARTITION_SLOTS + partition + 1``.  They are positive, distinct,
+and increase with offset inside a partition, and no state is shared between
+batches, so a batch replayed after a restart (same batch id and offsets, as
+Structured Streaming guarantees from its offset log), or a writer still
+finishing after a stop, always produces the same ids.  Each batch writes into
+its own ``batch_id=N`` partition, which a replay replaces.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewell.functions.rows import spread
 from tidewell.sources.tables import HEART_RATE_MESSAGES
 from tidewell.streaming import decode
 
@@ -37,16 +37,9 @@ class IngestPaths:
     root: str
 
     @property
-    def events(self) -> str:
-        return os.path.join(self.root, "events")
-
-    @property
-    def rejects(self) -> str:
-        return os.path.join(self.root, "rejects")
-
-    @property
-    def ledger(self) -> str:
-        return os.path.join(self.root, "ledger")
+    def messages(self) -> str:
+        """Typed messages: events under ``accepted=true``, rejects under ``accepted=false``."""
+        return os.path.join(self.root, "messages")
 
     @property
     def checkpoint(self) -> str:
@@ -81,69 +74,38 @@ def read_files(spark: SparkSession, source: str, schema,
     return reader.parquet(source)
 
 
-def _batch_base(spark: SparkSession, ledger: str, batch_id: int) -> int:
-    """End of the id range of every batch before ``batch_id`` (0 for the first)."""
-    try:
-        earlier = spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return 0
-    top = earlier.agg(F.max("id_end")).first()[0]
-    return int(top or 0)
+PARTITION_SLOTS = 4096
+
 
+def with_ids(messages: DataFrame) -> DataFrame:
+    """Add ``id`` from (partition, offset); partitions must be below ``PARTITION_SLOTS``."""
+    in_range = (F.col("partition") >= 0) & (F.col("partition") < PARTITION_SLOTS)
+    slot = F.when(in_range, F.col("partition")).otherwise(
+        F.raise_error(F.lit(f"topic partition outside 0..{PARTITION_SLOTS - 1}")))
+    return messages.withColumn(
+        "id", F.col("offset") * F.lit(PARTITION_SLOTS) + slot.cast("bigint") + F.lit(1))
 
-def assign_ids(batch: DataFrame, base: int) -> tuple[DataFrame, int]:
-    """Add ``id`` to a batch of typed messages; return it and the end of its id range.
 
-    The per-partition offset bounds (one row per topic partition, so bounded by
-    the topic's partition count) are collected to lay out the id ranges and
-    broadcast back as a small join side.
+def write_batch(messages: DataFrame, batch_id: int, paths: IngestPaths) -> None:
+    """Type one micro-batch and write its events and rejects idempotently.
+
+    The batch is decoded once, in a single write: accepted and rejected
+    messages land in the ``accepted=true`` and ``accepted=false`` partitions
+    of the batch's own ``batch_id`` partition.
     """
-    spark = batch.sparkSession
-    bounds = (batch.groupBy("partition")
-              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-              .orderBy("partition").collect())
-    starts, next_start = [], base
-    for row in bounds:
-        starts.append((row["partition"], next_start - row["lo"]))
-        next_start += row["hi"] - row["lo"] + 1
-    shift = spark.createDataFrame(starts, "partition int, _shift bigint")
-    with_ids = (batch.join(F.broadcast(shift), "partition", "left")
-                .withColumn("id", (F.col("_shift") + F.col("offset") + 1).cast("bigint"))
-                .drop("_shift"))
-    return with_ids, next_start
+    typed = decode.typed_messages(spread(with_ids(messages)))
+    rows = typed.select(
+        "partition", "offset", "id", F.col("timestamp_typed").alias("timestamp"),
+        "event_type", "bpm", "device_id", F.current_timestamp().alias("ingested_at"),
+        "reason", F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.col("reason").isNull().alias("accepted"))
+    _overwrite_partition(rows, paths.messages, ("batch_id", "accepted"))
 
 
-def write_batch(messages: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    """Type one micro-batch and write its events, rejects and ledger entry idempotently."""
-    spark = messages.sparkSession
-    typed = (decode.typed_messages(messages)
-             .select("partition", "offset", "timestamp_typed", "event_type", "bpm",
-                     "device_id", "reason")
-             .persist())
-    try:
-        base = _batch_base(spark, paths.ledger, batch_id)
-        with_ids, end = assign_ids(typed, base)
-        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        events = (with_ids.where(F.col("reason").isNull())
-                  .select("partition", "offset", "id",
-                          F.col("timestamp_typed").alias("timestamp"),
-                          "event_type", "bpm", "device_id",
-                          F.current_timestamp().alias("ingested_at"), batch))
-        bad = with_ids.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason", batch)
-        _overwrite_partition(events, paths.events)
-        _overwrite_partition(bad, paths.rejects)
-        ledger = spark.createDataFrame([(batch_id, base, end)],
-                                       "batch_id bigint, id_start bigint, id_end bigint")
-        _overwrite_partition(ledger, paths.ledger)
-    finally:
-        typed.unpersist()
-
-
-def _overwrite_partition(df: DataFrame, path: str) -> None:
-    """Replace only the ``batch_id`` partitions present in ``df`` (a replay rewrites its own)."""
+def _overwrite_partition(df: DataFrame, path: str, columns: tuple[str, ...]) -> None:
+    """Replace only the partitions present in ``df`` (a replayed batch rewrites its own)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*columns).parquet(path))
 
 
 def start_ingest(messages: DataFrame, paths: IngestPaths, available_now: bool = True,
@@ -161,19 +123,23 @@ def start_ingest(messages: DataFrame, paths: IngestPaths, available_now: bool =
     return writer.start()
 
 
-EVENT_COLUMNS = ("partition int, offset bigint, id bigint, timestamp timestamp, "
-                 "event_type string, bpm int, device_id string, ingested_at timestamp, "
-                 "batch_id bigint")
+MESSAGE_COLUMNS = ("partition int, offset bigint, id bigint, timestamp timestamp, "
+                   "event_type string, bpm int, device_id string, ingested_at timestamp, "
+                   "reason string, batch_id bigint, accepted boolean")
+
+
+def _typed(spark: SparkSession, paths: IngestPaths, accepted: bool) -> DataFrame:
+    return (spark.read.schema(MESSAGE_COLUMNS).parquet(paths.messages)
+            .where(F.col("accepted") == F.lit(accepted)))
 
 
 def read_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The event table: one row per accepted message."""
-    return spark.read.schema(EVENT_COLUMNS).parquet(paths.events).select(
+    return _typed(spark, paths, True).select(
         "partition", "offset", "id", "timestamp", "event_type", "bpm", "device_id",
         "ingested_at")
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The reject table: one row per rejected message, with the reason."""
-    return (spark.read.schema("partition int, offset bigint, reason string, batch_id bigint")
-            .parquet(paths.rejects).select("partition", "offset", "reason"))
+    return _typed(spark, paths, False).select("partition", "offset", "reason")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from oracle import assert_same
@@ -23,6 +25,7 @@ CASES = [
     (reports, "commit_time_profile", reports_sql.COMMIT_TIME_PROFILE_SQL),
     (reports, "weather_impact_on_activity", reports_sql.WEATHER_IMPACT_ON_ACTIVITY_SQL),
     (reports, "subject_coverage", reports_sql.SUBJECT_COVERAGE_SQL),
+    (reports, "weekly_activity_summary", reports_sql.WEEKLY_ACTIVITY_SUMMARY_SQL),
     (quality, "check_not_null", quality_sql.CHECK_NOT_NULL_SQL),
     (quality, "check_unique", quality_sql.CHECK_UNIQUE_SQL),
     (quality, "check_sleep_duration", quality_sql.CHECK_SLEEP_DURATION_SQL),
@@ -41,6 +44,7 @@ CASES = [
     (events, "last_n_summary", events_sql.LAST_N_SUMMARY_SQL),
     (events, "new_since_cursor", events_sql.NEW_SINCE_CURSOR_SQL),
     (events, "consumer_lag", events_sql.CONSUMER_LAG_SQL),
+    (events, "hourly_bpm_profile", events_sql.HOURLY_BPM_PROFILE_SQL),
 ]
 
 IDS = [c[1] for c in CASES]
@@ -56,3 +60,32 @@ def test_matches_reference_sql_small(spark, sf_small, duck_small, module, name,
 def test_matches_reference_sql_odd(spark, odd_dir, duck_odd, module, name, sql):
     df = getattr(module, name)(spark, odd_dir)
     assert_same(df, duck_odd, sql)
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_approximate_sketches_within_bounds(spark, sf_small, odd_dir, duck_small, duck_odd, where):
+    data_dir, con = (sf_small, duck_small) if where == "small" else (odd_dir, duck_odd)
+    exact = {r[0]: (r[1], r[2]) for r in con.execute(
+        'SELECT CAST("timestamp" AT TIME ZONE \'UTC\' AS DATE), count(DISTINCT device_id), '
+        'count(*) FROM hr_event_log WHERE "timestamp" IS NOT NULL AND device_id IS NOT NULL '
+        'GROUP BY 1').fetchall()}
+    got = {r.day: (r.devices, r.events)
+           for r in events.approx_daily_active_devices(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for day, (devices, n) in got.items():
+        assert n == exact[day][1]
+        assert abs(devices - exact[day][0]) <= 0.05 * exact[day][0]
+    values = {}
+    for device, bpm in con.execute(
+            "SELECT device_id, bpm FROM hr_event_log WHERE bpm IS NOT NULL").fetchall():
+        values.setdefault(device, []).append(bpm)
+    for r in events.approx_device_bpm_quantiles(spark, data_dir).collect():
+        ordered = sorted(values[r.device_id])
+        n = len(ordered)
+        assert r.readings == n
+        slack = max(1, int(0.01 * n))
+        for q, got_value in ((0.5, r.bpm_p50), (0.9, r.bpm_p90)):
+            rank = max(1, min(n, math.ceil(q * n)))
+            lo = ordered[max(0, rank - 1 - slack)]
+            hi = ordered[min(n - 1, rank - 1 + slack)]
+            assert lo <= got_value <= hi, (r.device_id, q, got_value, lo, hi)

@@ -246,3 +246,26 @@ def test_publish_round_trip(spark, sf_small):
     keys = published.join(log, "id").where(
         ~F.col("key").eqNullSafe(F.col("device_id").cast("binary"))).count()
     assert keys == 0
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_message_lateness_matches_python(spark, sf_small, odd_dir, where):
+    from tidewell.plans import events as event_jobs
+    data_dir = sf_small if where == "small" else odd_dir
+    rows = spark.read.parquet(f"{data_dir}/heart_rate_messages.parquet").select(
+        "value", F.unix_micros("timestamp").alias("broker")).collect()
+    expected = {}
+    for r in rows:
+        outcome, reason, fields = python_decode(r.value)
+        if outcome != "object" or reason is not None:
+            continue
+        delay = None if fields[0] is None else (r.broker - fields[0]) / 1e6
+        n, late, worst = expected.get(fields[3], (0, 0, None))
+        worst = delay if worst is None or (delay is not None and delay > worst) else worst
+        expected[fields[3]] = (n + 1, late + (delay is not None and delay > 3600), worst)
+    got = {r.device_id: (r.messages, r.late_messages, r.max_delay_seconds)
+           for r in event_jobs.message_lateness(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    for device, (n, late, worst) in expected.items():
+        assert got[device][:2] == (n, late)
+        assert (worst is None and got[device][2] is None) or math.isclose(got[device][2], worst)

@@ -116,3 +116,27 @@ def approx_daily_active_devices(events: DataFrame, rsd: float = 0.01) -> DataFra
     return (seen.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("device_id", rsd).alias("devices"),
                  F.count(F.lit(1)).alias("events")))
+
+
+def hourly_bpm_profile(events: DataFrame) -> DataFrame:
+    """Per device and UTC hour of day: readings with a bpm, their mean, minimum and maximum."""
+    readings = events.where(F.col("bpm").isNotNull() & F.col("timestamp").isNotNull())
+    return (readings.groupBy("device_id", F.hour("timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.avg("bpm").alias("avg_bpm"),
+                 F.min("bpm").alias("min_bpm"),
+                 F.max("bpm").alias("max_bpm")))
+
+
+def message_lateness(accepted: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per device: accepted messages, how many arrived late, and the worst delay.
+
+    Delay is broker append time minus event time, in seconds; messages without
+    an event time are counted but have no delay.
+    """
+    delay = (F.unix_micros(F.col("broker_time")) - F.unix_micros(F.col("timestamp"))) / 1e6
+    return (accepted.withColumn("_delay", delay)
+            .groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("_delay") > late_after_seconds).alias("late_messages"),
+                 F.max("_delay").alias("max_delay_seconds")))

@@ -129,3 +129,19 @@ def sleep_scatter_pairs(stg_sleep: DataFrame) -> DataFrame:
             .select("subject_id", "id",
                     seconds_to_hours("total_sleep_duration").alias("sleep_hours"),
                     "efficiency", "hr_average"))
+
+
+def weekly_activity_summary(stg_activity: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Per subject and Monday-start week: mean steps and score, active calories, days.
+
+    Repeated identical activity rows count once per subject-day: the row with
+    the smallest id represents the day, as in the daily activity extension.
+    """
+    from tidewell.operators.marts import first_activity_per_day
+    keys = list(keys)
+    daily = first_activity_per_day(stg_activity, keys)
+    return (daily.groupBy(*keys, week_start("day").alias("week_start"))
+            .agg(F.avg("steps").alias("avg_steps"),
+                 F.avg("activity_score").alias("avg_activity_score"),
+                 F.sum("active_calories").cast("bigint").alias("total_active_calories"),
+                 F.count(F.lit(1)).alias("days_tracked")))

@@ -45,3 +45,16 @@ def approx_device_bpm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct devices per day."""
     return events.approx_daily_active_devices(_log(spark, data_dir))
+
+
+def hourly_bpm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum and maximum bpm per device and hour of day."""
+    return events.hourly_bpm_profile(_log(spark, data_dir))
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arriving heart-rate messages per device (broker time after event time)."""
+    from tidewell.functions.rows import spread
+    from tidewell.streaming import decode
+    messages = spread(Raw(spark, data_dir).table("heart_rate_messages"))
+    return events.message_lateness(decode.accepted_with_broker_time(messages))

@@ -46,3 +46,7 @@ FROM s"""
 STREAM_LAST_N_SUMMARY_SQL = f"""SELECT device_id, {_WINDOW_STATS}, max(id) AS last_id
 FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY id DESC) AS rn
       FROM hr_event_log) WHERE rn <= 100 GROUP BY device_id"""
+
+HOURLY_BPM_PROFILE_SQL = """SELECT device_id, CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour,
+  count(*) AS readings, avg(bpm) AS avg_bpm, min(bpm) AS min_bpm, max(bpm) AS max_bpm
+FROM hr_event_log WHERE bpm IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL"""

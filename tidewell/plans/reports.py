@@ -97,3 +97,8 @@ def subject_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Raw(spark, data_dir)
     return analytics.subject_coverage(raw.table("subjects"), raw.stg_sleep(), raw.stg_activity(),
                                       raw.stg_weather(), raw.commit_counts())
+
+
+def weekly_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly activity per subject: mean steps and score, active calories, tracked days."""
+    return reports.weekly_activity_summary(Raw(spark, data_dir).stg_activity())

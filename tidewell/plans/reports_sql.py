@@ -157,3 +157,13 @@ SELECT s.subject_id, coalesce(p.sleep_days, 0) AS sleep_days,
   coalesce(p.activity_days, 0) AS activity_days, coalesce(p.weather_days, 0) AS weather_days,
   coalesce(p.commit_days, 0) AS commit_days, p.first_day, p.last_day
 FROM subjects s LEFT JOIN per_subject p ON p.subject_id = s.subject_id"""
+
+WEEKLY_ACTIVITY_SUMMARY_SQL = f"""WITH {STG_ACTIVITY_CTE},
+first_activity AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, day ORDER BY id) AS rn
+    FROM stg_activity) WHERE rn = 1)
+SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week_start,
+  avg(steps) AS avg_steps, avg(activity_score) AS avg_activity_score,
+  CAST(sum(active_calories) AS BIGINT) AS total_active_calories, count(*) AS days_tracked
+FROM first_activity GROUP BY ALL"""

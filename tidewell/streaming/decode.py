@@ -111,6 +111,15 @@ def accepted(messages: DataFrame) -> DataFrame:
                        "event_type", "bpm", "device_id"])
 
 
+def accepted_with_broker_time(messages: DataFrame) -> DataFrame:
+    """Accepted messages with the broker's append time as ``broker_time``."""
+    typed = typed_messages(messages.withColumnRenamed("timestamp", "broker_time"))
+    return keep_where(typed, F.col("reason").isNull(),
+                      ["partition", "offset", "broker_time",
+                       F.col("timestamp_typed").alias("timestamp"), "event_type", "bpm",
+                       "device_id"])
+
+
 def rejects(messages: DataFrame) -> DataFrame:
     """Rejected (non-tombstone) messages with the reason."""
     return keep_where(typed_messages(messages), F.col("reason").isNotNull(),

@@ -181,16 +181,32 @@ def select_tests(tests: Sequence[DataTest], relation: str | None = None,
             if (relation is None or t.relation == relation) and (kind is None or t.kind == kind)]
 
 
-def data_test_report(relations: Mapping[str, DataFrame],
-                     tests: Sequence[DataTest]) -> DataFrame:
-    """(test_name, failures, status) for each test; one small aggregate per test."""
+def failing_rows(relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """(test_name, row) for every failing row of every test, the row as JSON text."""
     out = None
     for t in tests:
-        part = t.failing(relations).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(t.name).alias("test_name"), "failures")
+        bad = t.failing(relations)
+        part = bad.select(F.lit(t.name).alias("test_name"),
+                          F.to_json(F.struct(*bad.columns)).alias("row"))
         out = part if out is None else out.unionByName(part)
-    return out.select("test_name", "failures",
-                      F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+    return out
+
+
+def test_report(failures: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """(test_name, failures, status) for each test from its failing rows."""
+    spark = failures.sparkSession
+    names = spark.createDataFrame([(t.name,) for t in tests], "test_name string")
+    counts = failures.groupBy("test_name").agg(F.count(F.lit(1)).alias("failures"))
+    return (names.join(counts, "test_name", "left")
+            .select("test_name",
+                    F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures"))
+            .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
+
+
+def data_test_report(relations: Mapping[str, DataFrame],
+                     tests: Sequence[DataTest]) -> DataFrame:
+    """(test_name, failures, status) for each test, without storing the failing rows."""
+    return test_report(failing_rows(relations, tests), tests)
 
 
 # --- expectation suites ---------------------------------------------------
@@ -287,26 +303,44 @@ def expect_between_mostly(relations: Mapping[str, DataFrame],
 
 def suite_verdicts(relations: Mapping[str, DataFrame],
                    suites: Sequence[Suite] = SUITES) -> DataFrame:
-    """PASS, FAIL or SKIP per suite with evaluated, passed and failed expectation counts."""
-    results = (expect_columns(relations, suites).select("suite", "success")
-               .unionByName(expect_not_null(relations, suites).select("suite", "success"))
-               .unionByName(expect_between_mostly(relations, suites).select("suite", "success")))
-    tallies = results.groupBy("suite").agg(
-        F.count_if(F.col("success")).alias("ok"), F.count_if(~F.col("success")).alias("bad"))
-    rows = None
+    """PASS, FAIL or SKIP per suite with evaluated, passed and failed expectation counts.
+
+    Each suite is one aggregation over its relation: the row count, the NULL
+    counts and the in-range counts together; the verdicts are derived from
+    that single row.
+    """
+    out = None
     for s in suites:
-        part = relations[s.relation].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(s.name).alias("suite"), "row_count")
-        rows = part if rows is None else rows.unionByName(part)
-    joined = rows.join(tallies, "suite", "left")
-    empty = F.col("row_count") == 0
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "suite", "row_count",
-        F.when(empty, zero).otherwise(F.col("ok") + F.col("bad")).alias("evaluated"),
-        F.when(empty, zero).otherwise(F.col("ok")).alias("passed"),
-        F.when(empty, zero).otherwise(F.col("bad")).alias("failed"),
-        F.when(empty, "SKIP").when(F.col("bad") == 0, "PASS").otherwise("FAIL").alias("status"))
+        rel = relations[s.relation]
+        present = set(rel.columns)
+        columns_ok = all(c in present for c in s.required_columns)
+        aggs = [F.count(F.lit(1)).alias("row_count")]
+        checks = [F.lit(columns_ok)]
+        for i, c in enumerate(s.not_null):
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
+            checks.append(F.col(f"n{i}") == 0)
+        for i, (c, lo, hi) in enumerate(s.ranges):
+            aggs += [F.count(F.col(c)).alias(f"e{i}"),
+                     F.count_if(F.col(c).between(lo, hi)).alias(f"k{i}")]
+            checks.append((F.col(f"e{i}") == 0)
+                          | (F.col(f"k{i}") / F.col(f"e{i}") >= F.lit(s.mostly)))
+        passed = sum((F.when(c, 1).otherwise(0) for c in checks[1:]),
+                     F.when(checks[0], 1).otherwise(0))
+        row = rel.agg(*aggs).select(
+            F.lit(s.name).alias("suite"), "row_count",
+            passed.cast("bigint").alias("ok"))
+        empty = F.col("row_count") == 0
+        zero = F.lit(0).cast("bigint")
+        part = row.select(
+            "suite", "row_count",
+            F.when(empty, zero).otherwise(F.lit(s.size).cast("bigint")).alias("evaluated"),
+            F.when(empty, zero).otherwise(F.col("ok")).alias("passed"),
+            F.when(empty, zero).otherwise(F.lit(s.size) - F.col("ok")).cast("bigint")
+            .alias("failed"),
+            F.when(empty, "SKIP").when(F.col("ok") == s.size, "PASS").otherwise("FAIL")
+            .alias("status"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def overall_verdict(verdicts: DataFrame) -> DataFrame:

@@ -101,25 +101,23 @@ def run_data_tests(spark: SparkSession, relations: dict[str, DataFrame], out_dir
                    as_of: dt.datetime = quality.DEFAULT_AS_OF) -> DataFrame:
     """Run the declared tests (optionally one relation's or one kind's) and store failures.
 
-    The report (one row per test) is written first; the failing rows of each
-    failed test are then written under ``out_dir/failures/<test_name>``.  The
-    list of failed test names is the only thing brought to the driver.
+    All failing rows are written in one job, partitioned by test name under
+    ``out_dir/failures``; the report (one row per test) is counted from them.
     """
     tests = quality.select_tests(quality.declared_tests(as_of), relation, kind)
-    report_path = os.path.join(out_dir, "report")
-    quality.data_test_report(relations, tests).write.parquet(report_path)
-    report = spark.read.parquet(report_path)
-    failed = {r.test_name for r in report.where(F.col("status") == "fail")
-              .select("test_name").collect()}
-    for t in tests:
-        if t.name in failed:
-            t.failing(relations).write.parquet(os.path.join(out_dir, "failures", t.name))
-    return report
+    failures_dir = os.path.join(out_dir, "failures")
+    (quality.failing_rows(relations, tests)
+     .write.partitionBy("test_name").parquet(failures_dir))
+    failures = spark.read.schema("row string, test_name string").parquet(failures_dir)
+    return quality.test_report(failures, tests)
 
 
 def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22 declared data tests over freshly built marts, failures stored."""
-    from tidewell.plans.builds import build_marts
-    out = run_dir(spark, "data_test_run")
-    relations = build_marts(spark, data_dir, os.path.join(out, "marts"))
-    return run_data_tests(spark, relations, os.path.join(out, "tests"))
+    """The 22 declared data tests over the staged relations and marts, failures stored.
+
+    All tests run as one Spark job over lazily defined relations: each test
+    reads only the columns it needs, and nothing is materialised except the
+    failing rows.
+    """
+    relations = tested_relations(Raw(spark, data_dir))
+    return run_data_tests(spark, relations, run_dir(spark, "data_test_run"))

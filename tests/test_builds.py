@@ -120,3 +120,19 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf_small, odd_dir, duck_
     data_dir, con = (sf_small, duck_small) if where == "small" else (odd_dir, duck_odd)
     assert_same(builds.incremental_refresh(spark, data_dir), con,
                 builds_sql.INCREMENTAL_REFRESH_SQL)
+
+
+def test_incremental_weekly_rollup_matches_table(spark, sf_small):
+    import tempfile
+    from tidewell.operators import incremental
+    from tidewell.sources import responses
+    landed = spark.read.parquet(f"{sf_small}/api_responses.parquet")
+    loads = incremental.typed_loads(responses.load_sleep(landed))
+    table, weekly = incremental.apply_loads_by_month(spark, loads,
+                                                     tempfile.mkdtemp(prefix="incr-"))
+    full = incremental.latest_per_id(loads)
+    assert spark_rows(incremental.read_table(spark, table)) == spark_rows(
+        full.select(*incremental.TABLE_COLUMNS))
+    stored = spark.read.parquet(weekly).select("subject_id", "week_start", "avg_sleep_hours",
+                                               "avg_efficiency", "sessions")
+    assert spark_rows(stored) == spark_rows(incremental.weekly_rollup(full))

@@ -21,8 +21,8 @@ from tidewell.session import prepare, run_dir, shared_dir
 from tidewell.sources import responses, store
 from tidewell.sources.tables import SLEEP_RECORDS, empty_table
 
-MART_TABLES = ("stg_sleep", "stg_activity", "stg_weather", "stg_commits",
-               "daily_health_weather", "commit_counts", "daily_wellness", "weekly_summary")
+MART_TABLES = ("stg_sleep", "stg_weather", "stg_commits", "daily_health_weather",
+               "commit_counts", "daily_wellness", "weekly_summary")
 
 
 def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -44,7 +44,6 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str,
 
     out: dict[str, DataFrame] = {}
     out["stg_sleep"] = put("stg_sleep", raw.stg_sleep())
-    out["stg_activity"] = put("stg_activity", raw.stg_activity())
     out["stg_weather"] = put("stg_weather", raw.stg_weather())
     out["stg_commits"] = put("stg_commits", raw.stg_commits())
     longest = marts.longest_sleep_per_day(out["stg_sleep"])
@@ -203,20 +202,13 @@ def nightly_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply landed sleep loads month by month (in fetch order) as merges by record id.
 
-    The batches are the calendar months of ``fetched_at``; their list is the
-    only thing collected.  The result equals one full rebuild from all loads.
+    The result equals one full rebuild from all loads.
     """
     from tidewell.operators import incremental
     prepare(spark)
-    root = run_dir(spark, "incremental_refresh")
-    loads = incremental.typed_loads(
-        responses.load_sleep(Raw(spark, data_dir).responses()))
-    month = F.trunc("fetched_at", "month")
-    months = [r["m"] for r in loads.select(month.alias("m")).distinct().orderBy("m").collect()]
-    table, weekly = os.path.join(root, "sleep"), os.path.join(root, "weekly_sleep")
-    for i, m in enumerate(months):
-        incremental.apply_batch(spark, table, weekly, os.path.join(root, "staging", f"{i:04d}"),
-                                loads.where(month == F.lit(m)))
-    if not months:
+    loads = incremental.typed_loads(responses.load_sleep(Raw(spark, data_dir).responses()))
+    table, _ = incremental.apply_loads_by_month(spark, loads,
+                                                run_dir(spark, "incremental_refresh"))
+    if not store.exists(spark, table):
         return incremental.latest_per_id(loads).select(*incremental.TABLE_COLUMNS)
     return incremental.read_table(spark, table)

@@ -21,10 +21,6 @@ from tidewell.session import prepare, run_dir, shared_dir
 from tidewell.sources import responses, store
 from tidewell.sources.tables import SLEEP_RECORDS, empty_table
 
-MART_TABLES = ("stg_sleep", "stg_weather", "stg_commits", "daily_health_weather",
-               "commit_counts", "daily_wellness", "weekly_summary")
-
-
 def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job's tables over one data folder."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
@@ -78,11 +74,6 @@ def serve_or_compute(stored: DataFrame | None, compute) -> DataFrame:
     return compute()
 
 
-VIEWS = ("stg_sleep", "stg_activity", "stg_weather", "stg_commits", "longest_sleep_per_day",
-         "daily_health_weather", "commit_counts", "daily_wellness", "weekly_summary",
-         "daily_wellness_activity")
-
-
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Expose the raw tables, staged relations and marts as temporary views."""
     raw = Raw(spark, data_dir)
@@ -126,11 +117,6 @@ def empty_feed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_wellness(raw.longest_sleep(), weather, marts.commit_counts(commits))
 
 
-def archive_json(df: DataFrame, archive_dir: str) -> DataFrame:
-    """Write ``df`` as a new JSON-lines archive version and read it back with its schema."""
-    return store.replace(df, archive_dir, fmt="json", schema=df.schema)
-
-
 def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive raw sleep records as JSON lines and read the archive back."""
     raw = Raw(spark, data_dir)

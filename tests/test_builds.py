@@ -136,3 +136,22 @@ def test_incremental_weekly_rollup_matches_table(spark, sf_small):
     stored = spark.read.parquet(weekly).select("subject_id", "week_start", "avg_sleep_hours",
                                                "avg_efficiency", "sessions")
     assert spark_rows(stored) == spark_rows(incremental.weekly_rollup(full))
+
+
+def test_load_writes_only_loaded_responses(spark, odd_dir):
+    import tempfile
+    from tidewell.sources import store
+    landed = spark.read.parquet(f"{odd_dir}/api_responses.parquet")
+    warehouse = tempfile.mkdtemp(prefix="load-")
+    audit = builds.load_responses(spark, landed, warehouse)
+    loaded = {r.response_id for r in audit.where("status = 'loaded'").collect()}
+    archive = store.read_current(spark, f"{warehouse}/archive", fmt="json",
+                                 schema="response_id bigint, subject_id bigint, feed string, "
+                                        "fetched_at timestamp, body string")
+    assert {r.response_id for r in archive.collect()} == loaded
+    for table in ("sleep_records", "activity_records", "weather_observations", "commits"):
+        written = store.read_current(spark, f"{warehouse}/{table}")
+        assert {r.response_id for r in written.select("response_id").distinct().collect()} \
+            <= loaded
+    bodies = {r.response_id: r.body for r in landed.collect()}
+    assert all(bodies[r.response_id] == r.body for r in archive.collect())

@@ -169,10 +169,7 @@ def load_responses(spark: SparkSession, landed: DataFrame, warehouse: str) -> Da
     put("weather_observations", responses.load_weather(landed))
     put("commits", responses.landed_push_commits(landed))
     status = responses.load_status(landed)
-    archive = (status.where(F.col("status") == "loaded").select("response_id")
-               .join(landed, "response_id")
-               .select("response_id", "subject_id", "feed", "fetched_at", "body"))
-    put("archive", archive, fmt="json")
+    put("archive", responses.loaded_bodies(landed), fmt="json")
     audit = status.select("response_id", "subject_id", "feed", "status", "record_count",
                           "date_range", "error")
     return store.replace(audit, os.path.join(warehouse, "load_audit"))

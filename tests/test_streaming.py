@@ -269,3 +269,31 @@ def test_message_lateness_matches_python(spark, sf_small, odd_dir, where):
     for device, (n, late, worst) in expected.items():
         assert got[device][:2] == (n, late)
         assert (worst is None and got[device][2] is None) or math.isclose(got[device][2], worst)
+
+
+def test_last_n_state_survives_restart(spark, sf_small):
+    from tidewell.operators import events as ops
+    from tidewell.sources.tables import HR_EVENT_LOG
+    log = spark.read.parquet(f"{sf_small}/hr_event_log.parquet")
+    folder = tempfile.mkdtemp(prefix="log-")
+    rows = log.orderBy("id").collect()
+    step = math.ceil(len(rows) / 4)
+    for i in range(4):
+        spark.createDataFrame(rows[i * step:(i + 1) * step], HR_EVENT_LOG).coalesce(1) \
+            .write.parquet(os.path.join(folder, f"part-{i}"))
+    out = tempfile.mkdtemp(prefix="lastn-")
+    table, checkpoint = os.path.join(out, "t"), os.path.join(out, "c")
+
+    def stream():
+        return ingest.read_files(spark, os.path.join(folder, "*"), HR_EVENT_LOG, 1)
+
+    first = summaries.start_last_n_per_device(stream(), table, checkpoint, available_now=False,
+                                              interval="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and (first.lastProgress is None
+                                      or first.lastProgress.get("batchId", -1) < 1):
+        time.sleep(0.2)
+    first.stop()
+    summaries.start_last_n_per_device(stream(), table, checkpoint).awaitTermination()
+    got = summaries.last_n_device_summary(spark, table)
+    assert spark_rows(got) == spark_rows(ops.last_n_per_device(log))

@@ -96,7 +96,8 @@ def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_last_n_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: summary of its 100 most recently ingested events."""
     out = run_dir(spark, "stream_last_n_summary")
-    summaries.start_last_n_per_device(_log_stream(spark, data_dir), os.path.join(out, "last_n"),
+    stream = _log_stream(spark, data_dir).repartition(spark.sparkContext.defaultParallelism)
+    summaries.start_last_n_per_device(stream, os.path.join(out, "last_n"),
                                       os.path.join(out, "_checkpoint")).awaitTermination()
     return summaries.last_n_device_summary(spark, os.path.join(out, "last_n"))
 

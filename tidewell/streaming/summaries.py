@@ -3,17 +3,19 @@
 * Running stats per device: a streaming aggregation (Spark keeps the state in
   its checkpointed state store); count and last non-null bpm by
   (partition, offset) combine map-side, so a busy device is not one hot task.
-* Last-N per device: each micro-batch is merged into a stored table holding
-  at most N rows per device (a partial ``WindowGroupLimit`` before the
-  shuffle), written as a new version named after the batch, so a replayed
-  batch rebuilds the same version.  The state is bounded by N x devices.
+* Last-N per device: a stateful operator keeps at most N (id, time, bpm)
+  rows per device in the checkpointed state store and emits the device's
+  summary when it receives events; each batch's updates are written to the
+  batch's own partition, so a replayed batch rewrites only itself.
 * Cursor refresh: when the newest id passes the stored cursor, summarise the
   last N events and advance the cursor, at most once per trigger interval.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import decimal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,41 +53,89 @@ def _batch_version(batch_id: int) -> str:
     return f"v{batch_id:020d}"
 
 
-def merge_last_n(stored: DataFrame | None, batch: DataFrame, n: int) -> DataFrame:
-    """The n highest-id rows per device of the stored rows and the new batch."""
-    rows = batch if stored is None else stored.unionByName(batch)
-    w = Window.partitionBy("device_id").orderBy(F.col("id").desc_nulls_last())
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop(
-        "_rank")
-
-
-def _merge_batch(batch: DataFrame, batch_id: int, table_dir: str, n: int) -> None:
-    spark = batch.sparkSession
-    earlier = store.version_before(spark, table_dir, _batch_version(batch_id))
-    stored = spark.read.parquet(earlier) if earlier else None
-    merged = merge_last_n(stored, batch.select(*HR_EVENT_LOG.fieldNames()), n)
-    store.write_version(merged, table_dir, version=_batch_version(batch_id))
+LAST_N_STATE = "ids array<bigint>, ts array<bigint>, bpm array<int>"
+
+LAST_N_OUTPUT = ("device_id string, event_count bigint, avg_bpm double, max_bpm int, "
+                 "min_bpm int, earliest_us bigint, latest_us bigint, last_id bigint")
+
+
+def _round_half_up(value: float, digits: int = 1) -> float:
+    step = decimal.Decimal(1).scaleb(-digits)
+    return float(decimal.Decimal(repr(value)).quantize(step, rounding=decimal.ROUND_HALF_UP))
+
+
+def _last_n_state_function(n: int):
+    """Per device: merge new events into at most n kept rows and summarise them."""
+    def update(key, batches, state):
+        import pandas as pd
+        if state.exists:
+            ids, ts, bpm = state.get
+            kept = pd.DataFrame({"id": list(ids), "ts": list(ts), "bpm": list(bpm)})
+        else:
+            kept = pd.DataFrame({"id": [], "ts": [], "bpm": []})
+        frames = [kept] + [b[["id", "ts", "bpm"]] for b in batches]
+        rows = pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values("id", ascending=False, kind="stable").head(n)
+        ids = [int(v) for v in rows["id"]]
+        ts = [None if pd.isna(v) else int(v) for v in rows["ts"]]
+        bpm = [None if pd.isna(v) else int(v) for v in rows["bpm"]]
+        state.update((ids, ts, bpm))
+        known_bpm = [v for v in bpm if v is not None]
+        known_ts = [v for v in ts if v is not None]
+        yield pd.DataFrame([{
+            "device_id": key[0],
+            "event_count": len(ids),
+            "avg_bpm": _round_half_up(sum(known_bpm) / len(known_bpm)) if known_bpm else None,
+            "max_bpm": max(known_bpm) if known_bpm else None,
+            "min_bpm": min(known_bpm) if known_bpm else None,
+            "earliest_us": min(known_ts) if known_ts else None,
+            "latest_us": max(known_ts) if known_ts else None,
+            "last_id": max(ids),
+        }])
+    return update
+
+
+def last_n_updates(log_stream: DataFrame, n: int = event_ops.LAST_N) -> DataFrame:
+    """Per-device summary rows, emitted for the devices that received events in a batch.
+
+    The state per device is at most n (id, time, bpm) triples kept in Spark's
+    checkpointed state store; a busy device costs its own batch slice plus n
+    rows, never its whole history.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    events = log_stream.select("device_id", "id", F.unix_micros("timestamp").alias("ts"), "bpm")
+    return events.groupBy("device_id").applyInPandasWithState(
+        _last_n_state_function(n), LAST_N_OUTPUT, LAST_N_STATE, "update",
+        GroupStateTimeout.NoTimeout)
 
 
 def start_last_n_per_device(log_stream: DataFrame, table_dir: str, checkpoint: str,
                             n: int = event_ops.LAST_N, available_now: bool = True,
                             interval: str = REFRESH_INTERVAL) -> StreamingQuery:
-    """Maintain the stored last-n rows per device as the event log grows."""
-    writer = (log_stream.writeStream
-              .foreachBatch(lambda df, batch_id: _merge_batch(df, batch_id, table_dir, n))
-              .option("checkpointLocation", checkpoint))
+    """Keep per-device last-n summaries; each batch's updated rows go to its own partition."""
+    def write(updates: DataFrame, batch_id: int) -> None:
+        (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_dir))
+
+    writer = (last_n_updates(log_stream, n).writeStream.outputMode("update")
+              .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()
 
 
-def last_n_device_summary(spark: SparkSession, table_dir: str,
-                          n: int = event_ops.LAST_N) -> DataFrame:
-    """Per-device summary of the stored last-n rows."""
-    stored = store.read_current(spark, table_dir)
-    if stored is None:
-        stored = spark.createDataFrame([], HR_EVENT_LOG)
-    return event_ops.last_n_per_device(stored, n)
+def last_n_device_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current summary per device: its row from the latest batch that updated it."""
+    updates = spark.read.schema(LAST_N_OUTPUT + ", batch_id bigint").parquet(table_dir)
+    latest = (updates.groupBy("device_id")
+              .agg(F.max_by(F.struct(*[c for c in updates.columns if c != "device_id"]),
+                            F.col("batch_id")).alias("s"))
+              .select("device_id", "s.*"))
+    return latest.select(
+        "device_id", "event_count", "avg_bpm", "max_bpm", "min_bpm",
+        F.timestamp_micros("earliest_us").alias("earliest"),
+        F.timestamp_micros("latest_us").alias("latest"), "last_id")
 
 
 # --- cursor refresh ---------------------------------------------------------

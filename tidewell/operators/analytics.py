@@ -62,6 +62,7 @@ def weekly_trend(weekly: DataFrame, metrics: Sequence[str] = TREND_METRICS,
                  origin: dt.date = TREND_ORIGIN, keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Least-squares slope of each weekly metric on week number, with r2 and t statistic.
 
+    Every subject gets a row per metric (n = 0 when the metric is never set);
     x is days from ``origin`` to week_start divided by 7.  slope and r2 are
     NULL below two weeks or for constant x; r2 is NULL for constant y; t_stat
     is NULL below three weeks or for a zero standard error.
@@ -71,9 +72,8 @@ def weekly_trend(weekly: DataFrame, metrics: Sequence[str] = TREND_METRICS,
     long = weekly.select(*keys, x.alias("x"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("y"))
         for m in metrics])))
-    long = long.where(F.col("y").isNotNull())
     stats = long.groupBy(*keys, "metric").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("y").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"))

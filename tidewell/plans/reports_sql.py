@@ -115,9 +115,9 @@ _TREND_LONG = "\nUNION ALL\n".join(
 WEEKLY_TREND_SQL = f"""WITH {DAILY_CHAIN}, {WEEKLY_CTE},
 trend_points AS ({_TREND_LONG}),
 trend_stats AS (
-  SELECT subject_id, metric, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
+  SELECT subject_id, metric, count(y) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
     regr_sxy(y, x) AS sxy
-  FROM trend_points WHERE y IS NOT NULL GROUP BY subject_id, metric)
+  FROM trend_points GROUP BY subject_id, metric)
 SELECT subject_id, metric, n,
   CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
   CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2,

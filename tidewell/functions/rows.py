@@ -33,3 +33,18 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def first_present_column(df: DataFrame, candidates: Sequence[str]) -> str | None:
+    """The first of ``candidates`` that ``df`` has, or None (a schema lookup, no job)."""
+    present = set(df.columns)
+    return next((c for c in candidates if c in present), None)
+
+
+def select_first_present(df: DataFrame, wanted: dict[str, Sequence[str]]) -> DataFrame:
+    """Bind each output name to the first candidate column present; NULL when none is."""
+    cols = []
+    for name, candidates in wanted.items():
+        found = first_present_column(df, candidates)
+        cols.append((F.col(found) if found else F.lit(None)).alias(name))
+    return df.select(*cols)

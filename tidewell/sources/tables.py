@@ -184,3 +184,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A typed, empty stand-in for raw table ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])
+
+
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of JSON array documents (one array per file), nesting kept.
+
+    With a schema, leaves are read as declared (declare them as strings to
+    type them later); without one, Spark infers the schema.  Each file is one
+    document, so files are the unit of parallelism.
+    """
+    reader = spark.read.option("multiLine", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

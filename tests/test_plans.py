@@ -56,3 +56,9 @@ def test_keyed_window_is_hash_partitioned(spark, sf_tiny):
     plan = _plan(quality.check_date_gaps(spark, sf_tiny))
     assert "SinglePartition" not in plan
     assert "hashpartitioning(subject_id" in plan
+
+
+def test_commit_counts_read_only_the_sha_leaf(spark, sf_tiny):
+    plan = _plan(wellness.commit_counts(spark, sf_tiny))
+    assert "payload:struct<commits:array<struct<sha:string>>>" in plan
+    assert "Generate" not in plan

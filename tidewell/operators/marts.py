@@ -63,6 +63,23 @@ def commit_counts(stg_commits: DataFrame, keys: Sequence[str] = SUBJECT) -> Data
             .agg(F.count(F.lit(1)).alias("commit_count")))
 
 
+def commit_counts_from_events(repo_events: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """The same counts as :func:`commit_counts` over staged commits, read from raw events.
+
+    Each push event adds the length of its commit list on the date of its push
+    time, so the scan reads one small leaf of the commit structs (their sha)
+    instead of whole commits with their messages, and nothing is exploded.
+    """
+    from tidewell.functions.scalars import lenient_local_timestamp
+    keys = list(keys)
+    pushes = repo_events.where((F.col("type") == F.lit("PushEvent"))
+                               & F.col("payload.commits").isNotNull())
+    day = F.to_date(lenient_local_timestamp(F.col("created_at")))
+    return (pushes.groupBy(*keys, day.alias("day"))
+            .agg(F.sum(F.size(F.col("payload.commits.sha"))).cast("bigint").alias("commit_count"))
+            .where(F.col("commit_count") > 0))
+
+
 def _sleep_measures(longest: DataFrame, keys: list[str]) -> DataFrame:
     return longest.select(
         *keys, "day",

@@ -45,7 +45,7 @@ class Raw:
         return marts.longest_sleep_per_day(self.stg_sleep())
 
     def commit_counts(self) -> DataFrame:
-        return marts.commit_counts(self.stg_commits())
+        return marts.commit_counts_from_events(self.table("repo_events"))
 
     def daily_health_weather(self) -> DataFrame:
         return marts.daily_health_weather(self.longest_sleep(), self.stg_weather())

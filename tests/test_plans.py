@@ -62,3 +62,10 @@ def test_commit_counts_read_only_the_sha_leaf(spark, sf_tiny):
     plan = _plan(wellness.commit_counts(spark, sf_tiny))
     assert "payload:struct<commits:array<struct<sha:string>>>" in plan
     assert "Generate" not in plan
+
+
+def test_commit_reports_do_not_read_messages(spark, sf_tiny):
+    for job in (reports.dedupe_commits, reports.commit_time_profile, reports.commits_per_day,
+                quality.check_not_future):
+        plan = _plan(job(spark, sf_tiny))
+        assert "message:string" not in plan, job.__name__

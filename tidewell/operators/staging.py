@@ -6,6 +6,8 @@ so that the quality checks downstream can see them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,41 +67,52 @@ def stg_weather(weather_observations: DataFrame) -> DataFrame:
     )
 
 
-def flatten_push_commits(repo_events: DataFrame) -> DataFrame:
+# Commit fields of a flattened commit row and their paths inside a commit.
+COMMIT_FIELDS = {"sha": "sha", "message": "message", "author_name": "author.name",
+                 "author_email": "author.email", "url": "url"}
+
+
+def flatten_push_commits(repo_events: DataFrame,
+                         fields: Sequence[str] = tuple(COMMIT_FIELDS)) -> DataFrame:
     """One row per commit of each push event, with the event's repo and time.
 
     Only ``type = 'PushEvent'`` rows; a NULL payload or a NULL or empty
     commit list yields no rows.  The filter runs before the explode so it is
-    pushed into the scan.
+    pushed into the scan.  Only the commit ``fields`` asked for are exploded
+    (as parallel leaf arrays), so the scan reads just those leaves: counting
+    commits or checking shas never reads the multi-kilobyte messages.
     """
     pushes = repo_events.where(F.col("type") == F.lit("PushEvent"))
+    leaves = F.arrays_zip(*[F.col(f"payload.commits.{COMMIT_FIELDS[f]}").alias(f)
+                            for f in fields])
     exploded = pushes.select(
         "subject_id",
         F.col("id").alias("event_id"),
         F.col("repo.name").alias("repo"),
         F.col("created_at").alias("timestamp"),
-        F.posexplode(F.col("payload.commits")).alias("pos", "commit"),
-    )
+        F.posexplode(leaves).alias("pos", "commit"))
     return exploded.select(
         "subject_id", "event_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         "repo",
-        F.col("commit.sha").alias("sha"),
-        F.col("commit.message").alias("message"),
-        F.col("commit.author.name").alias("author_name"),
-        F.col("commit.author.email").alias("author_email"),
-        F.col("commit.url").alias("url"),
+        *[F.col(f"commit.{f}").alias(f) for f in fields],
         "timestamp",
     )
 
 
+STG_COMMIT_COLUMNS = ("subject_id", "sha", "repo", "message", "author_name", "author_email",
+                      "committed_at", "url")
+
+
 def stg_commits(flat_commits: DataFrame) -> DataFrame:
-    """Type flattened commits; the push time is read as a zoneless local time."""
-    return flat_commits.select(
-        "subject_id", "sha", "repo", "message", "author_name", "author_email",
-        lenient_local_timestamp("timestamp").alias("committed_at"),
-        "url",
-    )
+    """Type flattened commits; the push time is read as a zoneless local time.
+
+    Commit fields that were not flattened are left out.
+    """
+    present = set(flat_commits.columns)
+    return flat_commits.select(*[
+        lenient_local_timestamp("timestamp").alias("committed_at") if c == "committed_at" else c
+        for c in STG_COMMIT_COLUMNS if c == "committed_at" or c in present])
 
 
 def trailing_days(staged: DataFrame, as_of, days: int = 7,

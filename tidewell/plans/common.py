@@ -34,11 +34,13 @@ class Raw:
     def stg_weather(self) -> DataFrame:
         return staging.stg_weather(self.table("weather_observations"))
 
-    def flat_commits(self) -> DataFrame:
-        return staging.flatten_push_commits(self.table("repo_events"))
+    def flat_commits(self, fields=tuple(staging.COMMIT_FIELDS)) -> DataFrame:
+        return staging.flatten_push_commits(self.table("repo_events"), fields)
 
-    def stg_commits(self) -> DataFrame:
-        return staging.stg_commits(self.flat_commits())
+    def stg_commits(self, fields=tuple(staging.COMMIT_FIELDS)) -> DataFrame:
+        """Staged commits; ``fields`` limits the commit fields read (sha is enough
+        for counting commits and checking shas)."""
+        return staging.stg_commits(self.flat_commits(fields))
 
     # marts
     def longest_sleep(self) -> DataFrame:

@@ -18,7 +18,7 @@ def tested_relations(raw: Raw) -> dict[str, DataFrame]:
         "stg_sleep": raw.stg_sleep(),
         "stg_activity": raw.stg_activity(),
         "stg_weather": raw.stg_weather(),
-        "stg_commits": raw.stg_commits(),
+        "stg_commits": raw.stg_commits(("sha",)),
         "daily_health_weather": raw.daily_health_weather(),
         "daily_wellness": raw.daily_wellness(),
         "weekly_summary": raw.weekly_summary(),
@@ -58,7 +58,7 @@ def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_future(spark: SparkSession, data_dir: str,
                      as_of: dt.datetime = quality.DEFAULT_AS_OF) -> DataFrame:
     """Commits later than the run's reference time."""
-    return quality.check_not_future(Raw(spark, data_dir).stg_commits(), as_of)
+    return quality.check_not_future(Raw(spark, data_dir).stg_commits(("sha",)), as_of)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tidewell.operators import analytics, reports
 from tidewell.plans.common import Raw
 from tidewell.sources import responses
 
+# Counting commits, checking shas and reading push times needs only the sha leaf.
+SHA_ONLY = ("sha",)
+
 
 def daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Efficiency, readiness and average heart rate per raw sleep session."""
@@ -47,7 +50,7 @@ def sleep_stages_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commits_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per calendar day across all subjects."""
-    return reports.commits_per_day(Raw(spark, data_dir).stg_commits())
+    return reports.commits_per_day(Raw(spark, data_dir).stg_commits(SHA_ONLY))
 
 
 def commits_per_day_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def sleep_scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per subject and sha with its first push time."""
-    return analytics.dedupe_commits(Raw(spark, data_dir).stg_commits())
+    return analytics.dedupe_commits(Raw(spark, data_dir).stg_commits(SHA_ONLY))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits by weekday and hour."""
-    return analytics.commit_time_profile(Raw(spark, data_dir).stg_commits())
+    return analytics.commit_time_profile(Raw(spark, data_dir).stg_commits(SHA_ONLY))
 
 
 def weather_impact_on_activity(spark: SparkSession, data_dir: str) -> DataFrame:

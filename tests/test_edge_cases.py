@@ -151,3 +151,12 @@ def test_accepted_plus_rejected_plus_tombstones_is_input(spark, odd_dir):
     tombstones = messages.where(F.col("value").isNull()).count()
     assert decode.accepted(messages).count() + decode.rejects(messages).count() + tombstones \
         == total
+
+
+def test_epoch_seconds_beyond_range_are_null(spark):
+    from tidewell.functions.scalars import epoch_seconds_to_instant
+    # Made-up epochs: seconds, milliseconds, and a value no instant can hold.
+    df = spark.createDataFrame([(1704542400,), (1704542400000,), (9_000_000_000_000_000,)],
+                               "dt bigint")
+    out = [r[0] for r in df.select(F.unix_seconds(epoch_seconds_to_instant("dt"))).collect()]
+    assert out == [1704542400, 1704542400000, None]

@@ -79,3 +79,13 @@ def week_start(day) -> Column:
 def first_element(arr) -> Column:
     """First element of a list, NULL when the list is NULL or empty."""
     return F.try_element_at(_col(arr), F.lit(1))
+
+
+# Largest magnitude of epoch seconds whose instant fits in microseconds since 1970.
+MAX_EPOCH_SECONDS = 9_223_372_036_854
+
+
+def epoch_seconds_to_instant(c) -> Column:
+    """The instant ``c`` seconds after 1970-01-01 UTC; NULL when it cannot be represented."""
+    c = _col(c)
+    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.scalars import (
+    epoch_seconds_to_instant,
     first_element,
     kelvin_to_fahrenheit,
     lenient_double,
@@ -53,7 +54,7 @@ def stg_weather(weather_observations: DataFrame) -> DataFrame:
     first = first_element("weather")
     return weather_observations.select(
         "subject_id",
-        F.timestamp_seconds(F.col("dt")).alias("dt"),
+        epoch_seconds_to_instant(F.col("dt")).alias("dt"),
         "fetched_at",
         F.col("main.temp").alias("temp_kelvin"),
         F.col("main.feels_like").alias("feels_like_kelvin"),

@@ -70,12 +70,15 @@ def _last_n_state_function(n: int):
         import pandas as pd
         if state.exists:
             ids, ts, bpm = state.get
-            kept = pd.DataFrame({"id": list(ids), "ts": list(ts), "bpm": list(bpm)})
+            rows = pd.DataFrame({"id": list(ids), "ts": list(ts), "bpm": list(bpm)})
         else:
-            kept = pd.DataFrame({"id": [], "ts": [], "bpm": []})
-        frames = [kept] + [b[["id", "ts", "bpm"]] for b in batches]
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values("id", ascending=False, kind="stable").head(n)
+            rows = pd.DataFrame({"id": [], "ts": [], "bpm": []})
+        # Fold the device's new rows in one Arrow batch at a time, keeping only
+        # the n highest ids, so memory stays at n rows plus one batch even for a
+        # device that sends a large share of the stream.
+        for batch in batches:
+            rows = pd.concat([rows, batch[["id", "ts", "bpm"]]], ignore_index=True)
+            rows = rows.nlargest(n, "id", keep="first")
         ids = [int(v) for v in rows["id"]]
         ts = [None if pd.isna(v) else int(v) for v in rows["ts"]]
         bpm = [None if pd.isna(v) else int(v) for v in rows["bpm"]]

@@ -48,25 +48,29 @@ def build_session(master: str = "local[*]", app_name: str = "tidewell",
     return spark
 
 
+_LOCAL_SHARED_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then
-    recorded on the session so that later jobs of the same run share it.
+    without that setting gets a fresh folder of its own, kept for the rest of
+    the application so that later jobs of the same run share it.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         _ensure_context_checkpoint(spark, conf_dir)
         return conf_dir
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
-    local_dir = tempfile.mkdtemp(prefix="tidewell-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    _ensure_context_checkpoint(spark, local_dir)
-    return local_dir
+    app = sc.applicationId
+    if app not in _LOCAL_SHARED_DIRS:
+        _LOCAL_SHARED_DIRS[app] = tempfile.mkdtemp(prefix="tidewell-")
+        _ensure_context_checkpoint(spark, _LOCAL_SHARED_DIRS[app])
+    return _LOCAL_SHARED_DIRS[app]
 
 
 def _ensure_context_checkpoint(spark: SparkSession, path: str) -> None:

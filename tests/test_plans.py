@@ -69,3 +69,9 @@ def test_commit_reports_do_not_read_messages(spark, sf_tiny):
                 quality.check_not_future):
         plan = _plan(job(spark, sf_tiny))
         assert "message:string" not in plan, job.__name__
+
+
+def test_fan_out_join_is_inner_plus_anti(spark, sf_tiny):
+    plan = _plan(wellness.daily_health_weather(spark, sf_tiny))
+    assert "LeftOuter" not in plan
+    assert "Inner" in plan and "LeftAnti" in plan

@@ -90,14 +90,27 @@ def _sleep_measures(longest: DataFrame, keys: list[str]) -> DataFrame:
 
 def daily_health_weather(longest: DataFrame, stg_weather: DataFrame,
                          keys: Sequence[str] = SUBJECT) -> DataFrame:
-    """Longest sleep left-joined to every observation of that UTC day (fan-out kept)."""
+    """Longest sleep left-joined to every observation of that UTC day (fan-out kept).
+
+    Written as an inner join plus the sleep rows without any observation (an
+    anti join against the distinct observed subject-days) rather than as one
+    left outer join: the sleep side has one row per subject-day, so the
+    fan-out comes from the weather side, and only an inner join lets adaptive
+    execution split a subject-day that holds a large share of the observations.
+    """
     keys = list(keys)
     weather = weather_with_day(stg_weather).select(*keys, "day", "temp_f", "humidity",
                                                    "weather_main")
-    return (_sleep_measures(longest, keys)
-            .join(weather, [*keys, "day"], "left")
-            .select(*keys, "day", "sleep_score", "sleep_hours", "temp_f", "humidity",
-                    "weather_main"))
+    sleep = _sleep_measures(longest, keys)
+    matched = sleep.join(weather, [*keys, "day"], "inner")
+    observed = weather.select(*keys, "day").distinct()
+    unmatched = (sleep.join(observed, [*keys, "day"], "left_anti")
+                 .select(*keys, "day", "sleep_score", "sleep_hours",
+                         F.lit(None).cast("double").alias("temp_f"),
+                         F.lit(None).cast("double").alias("humidity"),
+                         F.lit(None).cast("string").alias("weather_main")))
+    columns = [*keys, "day", "sleep_score", "sleep_hours", "temp_f", "humidity", "weather_main"]
+    return matched.select(*columns).unionByName(unmatched.select(*columns))
 
 
 def daily_wellness(longest: DataFrame, stg_weather: DataFrame, counts: DataFrame,

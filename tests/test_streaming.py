@@ -297,3 +297,13 @@ def test_last_n_state_survives_restart(spark, sf_small):
     summaries.start_last_n_per_device(stream(), table, checkpoint).awaitTermination()
     got = summaries.last_n_device_summary(spark, table)
     assert spark_rows(got) == spark_rows(ops.last_n_per_device(log))
+
+
+def test_ingest_of_an_empty_topic_creates_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="empty-topic-")
+    spark.createDataFrame([], HEART_RATE_MESSAGES).write.parquet(os.path.join(folder, "part-0"))
+    paths = ingest.IngestPaths(tempfile.mkdtemp(prefix="ingest-"))
+    ingest.start_ingest(ingest.read_topic(spark, os.path.join(folder, "*")), paths) \
+        .awaitTermination()
+    assert ingest.read_events(spark, paths).count() == 0
+    assert ingest.read_rejects(spark, paths).count() == 0

@@ -47,6 +47,8 @@ def _drain_batches(stream: DataFrame, transform, out: str) -> DataFrame:
     (stream.writeStream.foreachBatch(write)
      .option("checkpointLocation", os.path.join(out, "_checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
+    if not store.exists(spark, data):
+        return transform(stream.sparkSession.createDataFrame([], stream.schema))
     return spark.read.parquet(data).drop("batch_id")
 
 
@@ -90,7 +92,9 @@ def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = decode.accepted(_topic(spark, data_dir).repartition(parallelism))
     summaries.start_running_stats(accepted, os.path.join(out, "stats"),
                                   os.path.join(out, "_checkpoint")).awaitTermination()
-    return store.read_current(spark, os.path.join(out, "stats"))
+    stats = store.read_current(spark, os.path.join(out, "stats"))
+    return stats if stats is not None else spark.createDataFrame(
+        [], "device_id string, consumed bigint, last_bpm int")
 
 
 def stream_last_n_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,12 @@ def streaming_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         _log_stream(spark, data_dir), table_path(data_dir, "hr_event_log"),
         os.path.join(out, "cursor"), os.path.join(out, "summary"),
         os.path.join(out, "_checkpoint")).awaitTermination()
-    return store.read_current(spark, os.path.join(out, "summary"))
+    summary = store.read_current(spark, os.path.join(out, "summary"))
+    if summary is None:
+        return summaries.refresh_summary(
+            spark.read.schema(HR_EVENT_LOG).parquet(table_path(data_dir, "hr_event_log")),
+            os.path.join(out, "cursor"), os.path.join(out, "summary"))
+    return summary
 
 
 def stream_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,7 @@ def start_ingest(messages: DataFrame, paths: IngestPaths, available_now: bool =
     ``available_now`` drains what is there and stops; otherwise a batch runs
     every ``interval`` (progress is committed at least that often).
     """
+    create_tables(messages.sparkSession, paths)
     writer = (messages.writeStream
               .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, paths))
               .option("checkpointLocation", paths.checkpoint))
@@ -128,6 +129,14 @@ MESSAGE_COLUMNS = ("partition int, offset bigint, id bigint, timestamp timestamp
                    "reason string, batch_id bigint, accepted boolean")
 
 
+def create_tables(spark: SparkSession, paths: IngestPaths) -> None:
+    """Create the (empty) event and reject tables when they do not exist yet."""
+    from tidewell.sources import store
+    if not store.exists(spark, paths.messages):
+        spark.createDataFrame([], MESSAGE_COLUMNS).write.mode("errorifexists") \
+            .partitionBy("batch_id", "accepted").parquet(paths.messages)
+
+
 def _typed(spark: SparkSession, paths: IngestPaths, accepted: bool) -> DataFrame:
     return (spark.read.schema(MESSAGE_COLUMNS).parquet(paths.messages)
             .where(F.col("accepted") == F.lit(accepted)))

@@ -130,7 +130,9 @@ def start_last_n_per_device(log_stream: DataFrame, table_dir: str, checkpoint: s
 
 def last_n_device_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current summary per device: its row from the latest batch that updated it."""
-    updates = spark.read.schema(LAST_N_OUTPUT + ", batch_id bigint").parquet(table_dir)
+    schema = LAST_N_OUTPUT + ", batch_id bigint"
+    updates = (spark.read.schema(schema).parquet(table_dir) if store.exists(spark, table_dir)
+               else spark.createDataFrame([], schema))
     latest = (updates.groupBy("device_id")
               .agg(F.max_by(F.struct(*[c for c in updates.columns if c != "device_id"]),
                             F.col("batch_id")).alias("s"))

@@ -160,3 +160,11 @@ def test_epoch_seconds_beyond_range_are_null(spark):
                                "dt bigint")
     out = [r[0] for r in df.select(F.unix_seconds(epoch_seconds_to_instant("dt"))).collect()]
     assert out == [1704542400, 1704542400000, None]
+
+
+def test_series_in_order(spark, sf_small):
+    from tidewell.operators.reports import in_order
+    from tidewell.plans import wellness
+    rows = in_order(wellness.weekly_summary(spark, sf_small), "subject_id", "week_start").collect()
+    keys = [(r.subject_id, r.week_start) for r in rows]
+    assert keys == sorted(keys)

@@ -145,3 +145,12 @@ def weekly_activity_summary(stg_activity: DataFrame, keys: Sequence[str] = SUBJE
                  F.avg("activity_score").alias("avg_activity_score"),
                  F.sum("active_calories").cast("bigint").alias("total_active_calories"),
                  F.count(F.lit(1)).alias("days_tracked")))
+
+
+def in_order(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` sorted ascending by ``columns`` with NULLs last, for charts and exports.
+
+    Sorting is a range-partitioned shuffle; apply it only to a series that is
+    about to be drawn or exported, never between jobs.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])

@@ -155,3 +155,18 @@ def test_load_writes_only_loaded_responses(spark, odd_dir):
             <= loaded
     bodies = {r.response_id: r.body for r in landed.collect()}
     assert all(bodies[r.response_id] == r.body for r in archive.collect())
+
+
+def test_nightly_chain_reports_every_stage(spark, sf_small):
+    from tidewell.plans import nightly
+    rows = nightly.nightly_end_to_end(spark, sf_small).collect()
+    stages = {r.stage for r in rows}
+    assert stages == {"load", "marts", "data_tests", "suites"}
+    assert len([r for r in rows if r.stage == "data_tests"]) == 22
+    assert {r.item for r in rows if r.stage == "suites"} == {"sleep", "activity", "weather"}
+    landed = spark.read.parquet(f"{sf_small}/api_responses.parquet")
+    from tidewell.plans.nightly import build_from_loads
+    import tempfile
+    direct = build_from_loads(spark, landed, tempfile.mkdtemp(prefix="marts-"))
+    weekly_rows = [r.value for r in rows if r.stage == "marts"][0]
+    assert weekly_rows == direct["weekly_summary"].count()

@@ -35,27 +35,32 @@ def _latest_records(loaded: DataFrame) -> DataFrame:
         "day", F.when(F.col("day").rlike(incremental.ISO_DATE), F.col("day").try_cast("date")))
 
 
-def staged_from_loads(landed: DataFrame) -> dict[str, DataFrame]:
-    """Staged relations built from landed responses instead of the raw tables."""
-    sleep = _latest_records(responses.load_sleep(landed))
-    activity = _latest_records(responses.load_activity(landed))
-    weather = responses.load_weather(landed)
-    commits = (responses.landed_push_commits(landed)
-               .dropDuplicates(["subject_id", "event_id", "position"]))
+def staged_from_loaded(sleep: DataFrame, activity: DataFrame, weather: DataFrame,
+                       commits: DataFrame) -> dict[str, DataFrame]:
+    """Staged relations built from loaded raw tables (one row per loaded record)."""
     return {
-        "stg_sleep": staging.stg_sleep(sleep),
-        "stg_activity": staging.stg_activity(activity),
+        "stg_sleep": staging.stg_sleep(_latest_records(sleep)),
+        "stg_activity": staging.stg_activity(_latest_records(activity)),
         "stg_weather": staging.stg_weather(weather),
-        "stg_commits": staging.stg_commits(commits),
+        "stg_commits": staging.stg_commits(
+            commits.dropDuplicates(["subject_id", "event_id", "position"])),
     }
 
 
-def build_from_loads(spark: SparkSession, landed: DataFrame, warehouse: str) -> dict[str, DataFrame]:
-    """Write the staged relations and marts built from landed responses."""
+def staged_from_loads(landed: DataFrame) -> dict[str, DataFrame]:
+    """Staged relations built directly from landed responses."""
+    return staged_from_loaded(responses.load_sleep(landed), responses.load_activity(landed),
+                              responses.load_weather(landed),
+                              responses.landed_push_commits(landed))
+
+
+def build_marts_from(spark: SparkSession, staged: dict[str, DataFrame],
+                     warehouse: str) -> dict[str, DataFrame]:
+    """Write the staged relations and the marts built from them under ``warehouse``."""
     def put(name: str, df: DataFrame) -> DataFrame:
         return store.replace(df, os.path.join(warehouse, name))
 
-    out = {name: put(name, df) for name, df in staged_from_loads(landed).items()}
+    out = {name: put(name, df) for name, df in staged.items()}
     longest = marts.longest_sleep_per_day(out["stg_sleep"])
     out["daily_health_weather"] = put(
         "daily_health_weather", marts.daily_health_weather(longest, out["stg_weather"]))
@@ -66,13 +71,25 @@ def build_from_loads(spark: SparkSession, landed: DataFrame, warehouse: str) ->
     return out
 
 
+def build_from_loads(spark: SparkSession, landed: DataFrame, warehouse: str) -> dict[str, DataFrame]:
+    """Write the staged relations and marts built from landed responses."""
+    return build_marts_from(spark, staged_from_loads(landed), warehouse)
+
+
 def nightly_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain over the landed responses of a data folder."""
     prepare(spark)
     root = run_dir(spark, "nightly_end_to_end")
     landed = Raw(spark, data_dir).responses()
-    audit = load_responses(spark, landed, os.path.join(root, "raw"))
-    relations = build_from_loads(spark, landed, os.path.join(root, "marts"))
+    raw_dir = os.path.join(root, "raw")
+    audit = load_responses(spark, landed, raw_dir)
+    # Build from the raw tables the load just wrote, so bodies are parsed once.
+    loaded = {name: store.read_current(spark, os.path.join(raw_dir, name))
+              for name in ("sleep_records", "activity_records", "weather_observations",
+                           "commits")}
+    staged = staged_from_loaded(loaded["sleep_records"], loaded["activity_records"],
+                                loaded["weather_observations"], loaded["commits"])
+    relations = build_marts_from(spark, staged, os.path.join(root, "marts"))
     tests = run_data_tests(spark, relations, os.path.join(root, "tests"))
     suites = quality.suite_verdicts(relations)
     load_rows = (audit.groupBy("feed", "status").agg(F.count(F.lit(1)).alias("value"))

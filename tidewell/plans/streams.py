@@ -9,6 +9,7 @@ session's shared folder.  The returned DataFrame reads the written output.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +77,22 @@ def heart_rate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_events(spark, paths)
 
 
-def heart_rate_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with a stop in the middle of the first run and a restart from the checkpoint."""
+def heart_rate_ingest_restart(spark: SparkSession, data_dir: str,
+                              first_run_seconds: float = 120.0) -> DataFrame:
+    """Ingest with a stop after the first committed batch and a restart from the checkpoint.
+
+    The restarted query resumes from the checkpoint: batches already committed
+    are not read again, and a batch that was interrupted is replayed into its
+    own partition with the same ids.
+    """
     paths = ingest.IngestPaths(run_dir(spark, "heart_rate_ingest_restart"))
-    first = ingest.start_ingest(_topic(spark, data_dir), paths)
+    first = ingest.start_ingest(_topic(spark, data_dir, max_files=1), paths,
+                                available_now=False)
+    deadline = time.monotonic() + first_run_seconds
+    while first.isActive and first.lastProgress is None and time.monotonic() < deadline:
+        time.sleep(0.2)
     first.stop()
-    run_ingest(spark, _topic(spark, data_dir), paths)
+    run_ingest(spark, _topic(spark, data_dir, max_files=1), paths)
     return ingest.read_events(spark, paths)
 
 

@@ -60,3 +60,11 @@ def test_empty_tables_are_typed(spark):
     df = empty_table(spark, "weather_observations")
     assert df.count() == 0
     assert dict(df.dtypes)["weather"].startswith("array<struct<id:bigint")
+
+
+def test_command_line_lists_every_job():
+    from tidewell.__main__ import jobs
+    registry = jobs()
+    for name in ("weekly_summary", "heart_rate_ingest", "nightly_end_to_end", "data_test_run"):
+        assert name in registry
+    assert "build_marts" not in registry and "register_views" not in registry

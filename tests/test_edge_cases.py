@@ -168,3 +168,19 @@ def test_series_in_order(spark, sf_small):
     rows = in_order(wellness.weekly_summary(spark, sf_small), "subject_id", "week_start").collect()
     keys = [(r.subject_id, r.week_start) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_unkeyed_marts_match_single_subject(spark):
+    sleep, weather, events = _inputs(spark)
+    commits = staging.stg_commits(staging.flatten_push_commits(events))
+    stg_sleep = staging.stg_sleep(sleep)
+    stg_weather = staging.stg_weather(weather)
+    unkeyed = marts.weekly_summary(
+        marts.daily_wellness(marts.longest_sleep_per_day(stg_sleep, keys=()), stg_weather,
+                             marts.commit_counts(commits, keys=()), keys=()), keys=())
+    keyed = marts.weekly_summary(_daily(sleep, weather, events)).drop("subject_id")
+    assert spark_rows(unkeyed) == spark_rows(keyed)
+    gaps = quality.check_date_gaps(
+        marts.daily_wellness(marts.longest_sleep_per_day(stg_sleep, keys=()), stg_weather,
+                             marts.commit_counts(commits, keys=()), keys=()), keys=())
+    assert [(g.day, g.prev_day) for g in gaps.collect()] == [(D(2024, 1, 10), D(2024, 1, 8))]

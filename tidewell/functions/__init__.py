@@ -1,0 +1 @@
+"""Column expressions: lenient parsing, unit conversions, strict JSON checks, row selection."""

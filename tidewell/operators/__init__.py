@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transformations: staging, marts, reports, analytics, quality, event log."""

@@ -96,10 +96,13 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
                  F.sum(gap).cast("bigint").alias("lag")))
 
 
-def approx_device_bpm_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_device_bpm_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile bpm per device (rank error 1/accuracy).
 
-    Quantile sketches merge map-side, so a busy device is never gathered in one task.
+    Quantile sketches merge map-side, so a busy device is never gathered in one
+    task; an accuracy of 1000 (0.1% of the readings) is ten times inside a 1%
+    rank tolerance while keeping each device's sketch small when there are
+    millions of devices.
     """
     with_bpm = events.where(F.col("bpm").isNotNull())
     q = F.percentile_approx("bpm", [0.5, 0.9], accuracy)

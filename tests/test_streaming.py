@@ -307,3 +307,33 @@ def test_ingest_of_an_empty_topic_creates_empty_tables(spark):
         .awaitTermination()
     assert ingest.read_events(spark, paths).count() == 0
     assert ingest.read_rejects(spark, paths).count() == 0
+
+
+def test_running_stats_across_batches_and_restart(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/heart_rate_messages.parquet").where(
+        "partition = 1").orderBy("offset").limit(2000).collect()
+    folder = _write_topic(spark, tempfile.mkdtemp(prefix="topic-"),
+                          [(r.offset, r.value) for r in rows], 4)
+    expected = {}
+    for r in rows:
+        outcome, reason, fields = python_decode(r.value)
+        if outcome == "object" and reason is None:
+            n, last = expected.get(fields[3], (0, 0))
+            expected[fields[3]] = (n + 1, fields[2] if fields[2] is not None else last)
+    out = tempfile.mkdtemp(prefix="stats-")
+    table, checkpoint = os.path.join(out, "t"), os.path.join(out, "c")
+
+    def accepted():
+        return decode.accepted(ingest.read_topic(spark, os.path.join(folder, "*"), 1))
+
+    first = summaries.start_running_stats(accepted(), table, checkpoint, available_now=False,
+                                          interval="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and (first.lastProgress is None
+                                      or first.lastProgress.get("batchId", -1) < 1):
+        time.sleep(0.2)
+    first.stop()
+    summaries.start_running_stats(accepted(), table, checkpoint).awaitTermination()
+    got = {r.device_id: (r.consumed, r.last_bpm)
+           for r in summaries.read_running_stats(spark, table).collect()}
+    assert got == expected

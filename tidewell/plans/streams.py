@@ -103,9 +103,7 @@ def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = decode.accepted(_topic(spark, data_dir).repartition(parallelism))
     summaries.start_running_stats(accepted, os.path.join(out, "stats"),
                                   os.path.join(out, "_checkpoint")).awaitTermination()
-    stats = store.read_current(spark, os.path.join(out, "stats"))
-    return stats if stats is not None else spark.createDataFrame(
-        [], "device_id string, consumed bigint, last_bpm int")
+    return summaries.read_running_stats(spark, os.path.join(out, "stats"))
 
 
 def stream_last_n_summary(spark: SparkSession, data_dir: str) -> DataFrame:

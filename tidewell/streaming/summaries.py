@@ -36,21 +36,38 @@ def running_stats(accepted: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_last"), F.lit(0)).cast("int").alias("last_bpm")))
 
 
+RUNNING_STATS_COLUMNS = "device_id string, consumed bigint, last_bpm int"
+
+
 def start_running_stats(accepted: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = True,
                         interval: str = "5 seconds") -> StreamingQuery:
-    """Keep the running stats; each trigger writes the full current result as a new version."""
-    writer = (running_stats(accepted).writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: store.write_version(
-                  df, table_dir, version=_batch_version(batch_id)))
-              .option("checkpointLocation", checkpoint))
+    """Keep the running stats; each trigger writes only the devices it changed.
+
+    Update mode: a batch's changed rows go to the batch's own partition, so the
+    output per trigger grows with the devices that sent messages, not with all
+    devices, and a replayed batch rewrites only itself.
+    """
+    def write(updates: DataFrame, batch_id: int) -> None:
+        (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_dir))
+
+    writer = (running_stats(accepted).writeStream.outputMode("update")
+              .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()
 
 
-def _batch_version(batch_id: int) -> str:
-    return f"v{batch_id:020d}"
+def read_running_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current running stats: each device's row from the latest batch that changed it."""
+    schema = RUNNING_STATS_COLUMNS + ", batch_id bigint"
+    updates = (spark.read.schema(schema).parquet(table_dir) if store.exists(spark, table_dir)
+               else spark.createDataFrame([], schema))
+    return (updates.groupBy("device_id")
+            .agg(F.max_by(F.struct("consumed", "last_bpm"), F.col("batch_id")).alias("s"))
+            .select("device_id", "s.consumed", "s.last_bpm"))
 
 
 LAST_N_STATE = "ids array<bigint>, ts array<bigint>, bpm array<int>"

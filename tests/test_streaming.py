@@ -337,3 +337,30 @@ def test_running_stats_across_batches_and_restart(spark, sf_small):
     got = {r.device_id: (r.consumed, r.last_bpm)
            for r in summaries.read_running_stats(spark, table).collect()}
     assert got == expected
+
+
+def test_summary_refresh_over_several_batches_equals_batch(spark, sf_small, duck_small):
+    from tidewell.sources.tables import HR_EVENT_LOG
+    log = spark.read.parquet(f"{sf_small}/hr_event_log.parquet")
+    folder = tempfile.mkdtemp(prefix="log-")
+    rows = log.orderBy("id").collect()
+    step = math.ceil(len(rows) / 3)
+    for i in range(3):
+        spark.createDataFrame(rows[i * step:(i + 1) * step], HR_EVENT_LOG).coalesce(1) \
+            .write.parquet(os.path.join(folder, f"part-{i}"))
+    out = tempfile.mkdtemp(prefix="refresh-")
+    summaries.start_summary_refresh(
+        ingest.read_files(spark, os.path.join(folder, "*"), HR_EVENT_LOG, 1),
+        os.path.join(out, "w"), os.path.join(out, "c"), os.path.join(out, "s"),
+        os.path.join(out, "k")).awaitTermination()
+    from tidewell.sources import store
+    got = store.read_current(spark, os.path.join(out, "s"))
+    # The last refresh covers the ids after the cursor left by the second batch.
+    previous = max(r.id for r in rows[:2 * step])
+    first = got.first()
+    assert (first.first_id, first.new_count) == (previous + 1, first.last_id - previous)
+    stats = ("status", "last_id", "run_key", "event_count", "avg_bpm", "max_bpm", "min_bpm",
+             "earliest", "latest")
+    assert_same(got.select(*stats), duck_small,
+                f"SELECT {', '.join(stats)} FROM ({events_sql.STREAMING_SUMMARY_REFRESH_SQL})")
+    assert summaries.read_cursor(spark, os.path.join(out, "c")) == max(r.id for r in rows)

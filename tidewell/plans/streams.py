@@ -119,9 +119,8 @@ def streaming_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cursor check and last-100 summary, run when new events arrive; cursor persisted."""
     out = run_dir(spark, "streaming_summary_refresh")
     summaries.start_summary_refresh(
-        _log_stream(spark, data_dir), table_path(data_dir, "hr_event_log"),
-        os.path.join(out, "cursor"), os.path.join(out, "summary"),
-        os.path.join(out, "_checkpoint")).awaitTermination()
+        _log_stream(spark, data_dir), os.path.join(out, "window"), os.path.join(out, "cursor"),
+        os.path.join(out, "summary"), os.path.join(out, "_checkpoint")).awaitTermination()
     summary = store.read_current(spark, os.path.join(out, "summary"))
     if summary is None:
         return summaries.refresh_summary(

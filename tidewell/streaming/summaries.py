@@ -191,14 +191,29 @@ def refresh_summary(events: DataFrame, cursor_dir: str, out_dir: str,
     return result
 
 
-def start_summary_refresh(log_stream: DataFrame, log_path: str, cursor_dir: str, out_dir: str,
-                          checkpoint: str, available_now: bool = True,
+def start_summary_refresh(log_stream: DataFrame, window_dir: str, cursor_dir: str, out_dir: str,
+                          checkpoint: str, n: int = event_ops.LAST_N,
+                          available_now: bool = True,
                           interval: str = REFRESH_INTERVAL) -> StreamingQuery:
-    """Refresh the summary whenever new event files arrive, at most once per ``interval``."""
+    """Refresh the summary whenever new events arrive, at most once per ``interval``.
+
+    The last n events are kept as a small table: each batch's window is the n
+    highest ids of the previous window and the batch's new rows, so a trigger
+    reads its own rows plus n, never the whole log.  Windows are versions
+    named after the batch and built from the version before it, so a replayed
+    batch rebuilds the same window.
+    """
     spark = log_stream.sparkSession
 
-    def on_batch(_batch: DataFrame, _batch_id: int) -> None:
-        refresh_summary(spark.read.schema(HR_EVENT_LOG).parquet(log_path), cursor_dir, out_dir)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        version = f"v{batch_id:020d}"
+        earlier = store.version_before(spark, window_dir, version)
+        rows = batch.select(*HR_EVENT_LOG.fieldNames())
+        if earlier is not None:
+            rows = spark.read.schema(HR_EVENT_LOG).parquet(earlier).unionByName(rows)
+        window = spark.read.parquet(
+            store.write_version(event_ops.last_n_events(rows, n), window_dir, version=version))
+        refresh_summary(window, cursor_dir, out_dir, n)
 
     writer = (log_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))

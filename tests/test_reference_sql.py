@@ -26,6 +26,7 @@ CASES = [
     (reports, "weather_impact_on_activity", reports_sql.WEATHER_IMPACT_ON_ACTIVITY_SQL),
     (reports, "subject_coverage", reports_sql.SUBJECT_COVERAGE_SQL),
     (reports, "weekly_activity_summary", reports_sql.WEEKLY_ACTIVITY_SUMMARY_SQL),
+    (reports, "sleep_regularity", reports_sql.SLEEP_REGULARITY_SQL),
     (quality, "check_not_null", quality_sql.CHECK_NOT_NULL_SQL),
     (quality, "check_unique", quality_sql.CHECK_UNIQUE_SQL),
     (quality, "check_sleep_duration", quality_sql.CHECK_SLEEP_DURATION_SQL),

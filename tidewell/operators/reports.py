@@ -154,3 +154,20 @@ def in_order(df: DataFrame, *columns: str) -> DataFrame:
     about to be drawn or exported, never between jobs.
     """
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
+def sleep_regularity(longest: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Per subject and Monday-start week: how steady the main sleep was.
+
+    Nights with a known duration, their mean, sample standard deviation
+    (NULL below two nights), shortest and longest, in hours.
+    """
+    keys = list(keys)
+    hours = seconds_to_hours("total_sleep_duration")
+    return (longest.where(F.col("total_sleep_duration").isNotNull())
+            .groupBy(*keys, week_start("day").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("nights"),
+                 F.avg(hours).alias("mean_hours"),
+                 F.stddev_samp(hours).alias("stddev_hours"),
+                 F.min(hours).alias("shortest_hours"),
+                 F.max(hours).alias("longest_hours")))

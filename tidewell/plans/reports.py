@@ -105,3 +105,8 @@ def subject_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity per subject: mean steps and score, active calories, tracked days."""
     return reports.weekly_activity_summary(Raw(spark, data_dir).stg_activity())
+
+
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly spread of each subject's main-sleep hours."""
+    return reports.sleep_regularity(Raw(spark, data_dir).longest_sleep())

@@ -10,6 +10,7 @@ from tidewell.plans.wellness_sql import (
     DAILY_CHAIN,
     DAILY_WELLNESS_ACTIVITY_CTE,
     FLAT_COMMITS_CTE,
+    LONGEST_CTE,
     STG_ACTIVITY_CTE,
     STG_COMMITS_CTE,
     STG_SLEEP_CTE,
@@ -167,3 +168,11 @@ SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week_start,
   avg(steps) AS avg_steps, avg(activity_score) AS avg_activity_score,
   CAST(sum(active_calories) AS BIGINT) AS total_active_calories, count(*) AS days_tracked
 FROM first_activity GROUP BY ALL"""
+
+SLEEP_REGULARITY_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE}
+SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS nights,
+  avg(total_sleep_duration / 3600.0) AS mean_hours,
+  stddev_samp(total_sleep_duration / 3600.0) AS stddev_hours,
+  min(total_sleep_duration / 3600.0) AS shortest_hours,
+  max(total_sleep_duration / 3600.0) AS longest_hours
+FROM longest WHERE total_sleep_duration IS NOT NULL GROUP BY ALL"""

@@ -364,3 +364,24 @@ def test_summary_refresh_over_several_batches_equals_batch(spark, sf_small, duck
     assert_same(got.select(*stats), duck_small,
                 f"SELECT {', '.join(stats)} FROM ({events_sql.STREAMING_SUMMARY_REFRESH_SQL})")
     assert summaries.read_cursor(spark, os.path.join(out, "c")) == max(r.id for r in rows)
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_device_gaps_match_brute_force(spark, sf_small, odd_dir, where):
+    from tidewell.plans import events as event_jobs
+    data_dir = sf_small if where == "small" else odd_dir
+    rows = spark.read.parquet(f"{data_dir}/hr_event_log.parquet").select(
+        "device_id", F.unix_micros("timestamp").alias("ts")).where("ts IS NOT NULL").collect()
+    by_device = {}
+    for r in rows:
+        by_device.setdefault(r.device_id, []).append(r.ts)
+    expected = set()
+    for device, stamps in by_device.items():
+        stamps.sort()
+        for a, b in zip(stamps, stamps[1:]):
+            if (b - a) / 1e6 > 3600:
+                expected.add((device, a, b))
+    got = {(r.device_id, r.s, r.e) for r in event_jobs.device_gap_report(spark, data_dir).select(
+        "device_id", F.unix_micros("gap_start").alias("s"), F.unix_micros("gap_end").alias("e"))
+        .collect()}
+    assert got == expected and expected

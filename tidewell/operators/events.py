@@ -143,3 +143,27 @@ def message_lateness(accepted: DataFrame, late_after_seconds: int = 3600) -> Dat
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("_delay") > late_after_seconds).alias("late_messages"),
                  F.max("_delay").alias("max_delay_seconds")))
+
+
+def device_gaps(events: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
+    """Silences longer than ``min_gap_seconds`` between a device's consecutive events.
+
+    Events are first reduced to the earliest and latest time per device and
+    time bucket of ``min_gap_seconds`` (a partial aggregate, so a device that
+    sends a large share of the log is combined map-side).  No gap that long
+    fits inside one bucket, so every such gap runs from the latest event of a
+    non-empty bucket to the earliest event of the next non-empty bucket of the
+    same device; the window that pairs them sees one row per device and
+    bucket, bounded by the calendar rather than by event volume.
+    """
+    seconds = F.unix_micros("timestamp") / F.lit(1_000_000)
+    buckets = (events.where(F.col("timestamp").isNotNull())
+               .groupBy("device_id", F.floor(seconds / F.lit(min_gap_seconds)).alias("bucket"))
+               .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
+    w = Window.partitionBy("device_id").orderBy("bucket")
+    paired = buckets.select("device_id", "first_ts",
+                            F.lag("last_ts").over(w).alias("gap_start"))
+    gap = (F.unix_micros("first_ts") - F.unix_micros("gap_start")) / F.lit(1e6)
+    return (paired.where(F.col("gap_start").isNotNull() & (gap > F.lit(min_gap_seconds)))
+            .select("device_id", "gap_start", F.col("first_ts").alias("gap_end"),
+                    gap.alias("gap_seconds")))

@@ -58,3 +58,8 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewell.streaming import decode
     messages = spread(Raw(spark, data_dir).table("heart_rate_messages"))
     return events.message_lateness(decode.accepted_with_broker_time(messages))
+
+
+def device_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than an hour between a device's consecutive heart-rate events."""
+    return events.device_gaps(_log(spark, data_dir))

@@ -75,3 +75,9 @@ def test_fan_out_join_is_inner_plus_anti(spark, sf_tiny):
     plan = _plan(wellness.daily_health_weather(spark, sf_tiny))
     assert "LeftOuter" not in plan
     assert "Inner" in plan and "LeftAnti" in plan
+
+
+def test_gap_window_runs_on_aggregated_buckets(spark, sf_tiny):
+    plan = _plan(events.device_gap_report(spark, sf_tiny))
+    window_at = plan.index("Window [")
+    assert "HashAggregate" in plan[window_at:], "the window must sit above the bucket aggregate"

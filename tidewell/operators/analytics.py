@@ -132,3 +132,36 @@ def subject_coverage(subjects: DataFrame, stg_sleep: DataFrame, stg_activity: Da
                     *[F.coalesce(F.col(c), zero).alias(c)
                       for c in ("sleep_days", "activity_days", "weather_days", "commit_days")],
                     "first_day", "last_day"))
+
+
+def readiness_after_activity(sleep_records: DataFrame, stg_activity: DataFrame,
+                             keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Per subject: Pearson r between a day's activity score and the next day's readiness.
+
+    The next day's readiness is the readiness score of that day's longest sleep
+    session (ties to the smallest id); the day's activity is its first activity
+    row by id.  Both sides are one row per subject-day, so the join is 1:1 and
+    the correlation is one partial aggregation per subject.  r is NULL below two
+    pairs or when either side is constant.
+    """
+    from tidewell.functions.scalars import lenient_double
+    from tidewell.operators.marts import _top1, first_activity_per_day
+    keys = list(keys)
+    sessions = sleep_records.select(
+        *keys, "id", F.col("day").cast("date").alias("day"),
+        lenient_double("total_sleep_duration").alias("duration"),
+        F.col("readiness.score").cast("double").alias("readiness"))
+    longest = _top1(sessions, [*keys, "day"],
+                    [F.col("duration").desc_nulls_last(), F.col("id").asc_nulls_last()])
+    activity = first_activity_per_day(stg_activity, keys).select(
+        *keys, F.date_add("day", 1).alias("day"),
+        F.col("activity_score").cast("double").alias("activity"))
+    pairs = activity.join(longest.select(*keys, "day", "readiness"), [*keys, "day"], "inner")
+    both = F.col("activity").isNotNull() & F.col("readiness").isNotNull()
+    x, y = F.when(both, F.col("activity")), F.when(both, F.col("readiness"))
+    stats = pairs.groupBy(*keys).agg(F.count_if(both).alias("n_pairs"),
+                                     F.covar_samp(x, y).alias("c"),
+                                     F.stddev_samp(x).alias("sx"),
+                                     F.stddev_samp(y).alias("sy"))
+    r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
+    return stats.select(*keys, "n_pairs", r.alias("r"))

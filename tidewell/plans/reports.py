@@ -110,3 +110,9 @@ def weekly_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spread of each subject's main-sleep hours."""
     return reports.sleep_regularity(Raw(spark, data_dir).longest_sleep())
+
+
+def readiness_vs_activity_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject: correlation of a day's activity score with the next day's readiness."""
+    raw = Raw(spark, data_dir)
+    return analytics.readiness_after_activity(raw.table("sleep_records"), raw.stg_activity())

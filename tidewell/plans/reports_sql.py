@@ -176,3 +176,31 @@ SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*)
   min(total_sleep_duration / 3600.0) AS shortest_hours,
   max(total_sleep_duration / 3600.0) AS longest_hours
 FROM longest WHERE total_sleep_duration IS NOT NULL GROUP BY ALL"""
+
+READINESS_VS_ACTIVITY_LAG_SQL = f"""WITH {STG_ACTIVITY_CTE},
+sessions AS (
+  SELECT subject_id, id, CAST(day AS DATE) AS day, {_dbl('total_sleep_duration')} AS duration,
+    CAST(readiness.score AS DOUBLE) AS readiness
+  FROM sleep_records),
+longest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, day
+      ORDER BY duration DESC NULLS LAST, id ASC) AS rn FROM sessions) WHERE rn = 1),
+activity AS (
+  SELECT subject_id, CAST(day + INTERVAL 1 DAY AS DATE) AS day,
+    CAST(activity_score AS DOUBLE) AS activity
+  FROM (SELECT *, row_number() OVER (PARTITION BY subject_id, day ORDER BY id) AS rn
+        FROM stg_activity) WHERE rn = 1),
+pairs AS (
+  SELECT a.subject_id, a.activity, l.readiness FROM activity a
+  JOIN longest l ON l.subject_id = a.subject_id AND l.day = a.day)
+SELECT subject_id,
+  count(*) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL) AS n_pairs,
+  CASE WHEN count(*) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL) >= 2
+        AND stddev_samp(activity) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL) > 0
+        AND stddev_samp(readiness) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL) > 0
+       THEN covar_samp(activity, readiness)
+            / (stddev_samp(activity) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL)
+               * stddev_samp(readiness) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL))
+  END AS r
+FROM pairs GROUP BY subject_id"""

@@ -27,21 +27,19 @@ def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(shared_dir(spark), job, key)
 
 
-def build_marts(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str, DataFrame]:
-    """Stage the raw feeds and build the marts, writing each relation under ``warehouse``.
-
-    Returns the written relations, read back.  Rerunning writes new versions
-    that replace the earlier ones.
+def build_marts_from(spark: SparkSession, staged: dict[str, DataFrame],
+                     warehouse: str) -> dict[str, DataFrame]:
+    """Write the staged relations and the marts built from them under ``warehouse``.
+
+    Each layer is written and read back before the next is built, so later
+    layers scan Parquet and a lost executor recomputes from the last layer.
+    Returns every written relation.  Rerunning writes new versions that
+    replace the earlier ones.
     """
-    raw = Raw(spark, data_dir)
-
     def put(name: str, df: DataFrame) -> DataFrame:
         return store.replace(df, os.path.join(warehouse, name))
 
-    out: dict[str, DataFrame] = {}
-    out["stg_sleep"] = put("stg_sleep", raw.stg_sleep())
-    out["stg_weather"] = put("stg_weather", raw.stg_weather())
-    out["stg_commits"] = put("stg_commits", raw.stg_commits())
+    out = {name: put(name, df) for name, df in staged.items()}
     longest = marts.longest_sleep_per_day(out["stg_sleep"])
     out["daily_health_weather"] = put(
         "daily_health_weather", marts.daily_health_weather(longest, out["stg_weather"]))
@@ -52,6 +50,14 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str,
     return out
 
 
+def build_marts(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str, DataFrame]:
+    """Stage the raw sleep, weather and commit feeds and build the marts under ``warehouse``."""
+    raw = Raw(spark, data_dir)
+    return build_marts_from(spark, {"stg_sleep": raw.stg_sleep(),
+                                    "stg_weather": raw.stg_weather(),
+                                    "stg_commits": raw.stg_commits()}, warehouse)
+
+
 def wellness_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write staged tables and marts; return the written weekly mart."""
     prepare(spark)

@@ -19,8 +19,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators import incremental, marts, quality, staging
-from tidewell.plans.builds import load_responses
+from tidewell.operators import incremental, quality, staging
+from tidewell.plans.builds import build_marts_from, load_responses
 from tidewell.plans.common import Raw
 from tidewell.plans.quality import run_data_tests
 from tidewell.session import prepare, run_dir
@@ -54,23 +54,6 @@ def staged_from_loads(landed: DataFrame) -> dict[str, DataFrame]:
                               responses.landed_push_commits(landed))
 
 
-def build_marts_from(spark: SparkSession, staged: dict[str, DataFrame],
-                     warehouse: str) -> dict[str, DataFrame]:
-    """Write the staged relations and the marts built from them under ``warehouse``."""
-    def put(name: str, df: DataFrame) -> DataFrame:
-        return store.replace(df, os.path.join(warehouse, name))
-
-    out = {name: put(name, df) for name, df in staged.items()}
-    longest = marts.longest_sleep_per_day(out["stg_sleep"])
-    out["daily_health_weather"] = put(
-        "daily_health_weather", marts.daily_health_weather(longest, out["stg_weather"]))
-    out["commit_counts"] = put("commit_counts", marts.commit_counts(out["stg_commits"]))
-    out["daily_wellness"] = put(
-        "daily_wellness", marts.daily_wellness(longest, out["stg_weather"], out["commit_counts"]))
-    out["weekly_summary"] = put("weekly_summary", marts.weekly_summary(out["daily_wellness"]))
-    return out
-
-
 def build_from_loads(spark: SparkSession, landed: DataFrame, warehouse: str) -> dict[str, DataFrame]:
     """Write the staged relations and marts built from landed responses."""
     return build_marts_from(spark, staged_from_loads(landed), warehouse)

@@ -170,3 +170,41 @@ def test_nightly_chain_reports_every_stage(spark, sf_small):
     direct = build_from_loads(spark, landed, tempfile.mkdtemp(prefix="marts-"))
     weekly_rows = [r.value for r in rows if r.stage == "marts"][0]
     assert weekly_rows == direct["weekly_summary"].count()
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_commits_per_day_json_matches_python(spark, sf_small, odd_dir, where):
+    import datetime as dt
+    import re
+    from collections import Counter
+    from tidewell.plans import reports
+    data_dir = sf_small if where == "small" else odd_dir
+    stamp = re.compile(r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}"
+                       r"(?::[0-9]{2}(?:\.[0-9]+)?)?)(?:Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)?\s*$")
+    expected = Counter()
+    for r in spark.read.parquet(f"{data_dir}/api_responses.parquet").collect():
+        if r.feed != "repo_events" or r.http_status != 200 or r.body is None:
+            continue
+        try:
+            events = json.loads(r.body)
+        except ValueError:
+            continue
+        if not isinstance(events, list):
+            continue
+        for e in events:
+            if not isinstance(e, dict) or e.get("type") != "PushEvent":
+                continue
+            payload = e.get("payload")
+            commits = payload.get("commits") if isinstance(payload, dict) else None
+            created = e.get("created_at")
+            day = None
+            m = stamp.match(created) if isinstance(created, str) else None
+            if m:
+                try:
+                    day = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}").replace(
+                        hour=0, minute=0, second=0, microsecond=0)
+                except ValueError:
+                    day = None
+            expected[day] += len(commits) if isinstance(commits, list) else 0
+    got = {r.day: r.commits for r in reports.commits_per_day_json(spark, data_dir).collect()}
+    assert got == dict(expected)

@@ -171,3 +171,31 @@ def sleep_regularity(longest: DataFrame, keys: Sequence[str] = SUBJECT) -> DataF
                  F.stddev_samp(hours).alias("stddev_hours"),
                  F.min(hours).alias("shortest_hours"),
                  F.max(hours).alias("longest_hours")))
+
+
+def sleep_debt(longest: DataFrame, baseline_days: int = 28,
+               keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Per subject and night: shortfall against the subject's own recent median, and its sum.
+
+    baseline_hours is the median main-sleep hours over the ``baseline_days``
+    calendar days before the night (NULL when there are none); shortfall_hours
+    is how far the night fell below it (0 when above); debt_hours is the running
+    sum of shortfalls up to the night.  The windows hold one subject's nights,
+    one row per day, so they are bounded by the calendar.
+    """
+    from pyspark.sql import Window
+    keys = list(keys)
+    nights = longest.where(F.col("total_sleep_duration").isNotNull()).select(
+        *keys, "day", seconds_to_hours("total_sleep_duration").alias("sleep_hours"),
+        F.unix_date("day").alias("_d"))
+    ordered = Window.partitionBy(*keys).orderBy("_d")
+    baseline = F.percentile("sleep_hours", 0.5).over(ordered.rangeBetween(-baseline_days, -1))
+    with_base = nights.withColumn("baseline_hours", baseline)
+    shortfall = F.when(F.col("baseline_hours").isNotNull(),
+                       F.greatest(F.col("baseline_hours") - F.col("sleep_hours"), F.lit(0.0)))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (with_base.withColumn("shortfall_hours", shortfall)
+            .withColumn("debt_hours",
+                        F.sum(F.coalesce(F.col("shortfall_hours"), F.lit(0.0))).over(running))
+            .select(*keys, "day", "sleep_hours", "baseline_hours", "shortfall_hours",
+                    "debt_hours"))

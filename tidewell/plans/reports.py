@@ -116,3 +116,8 @@ def readiness_vs_activity_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: correlation of a day's activity score with the next day's readiness."""
     raw = Raw(spark, data_dir)
     return analytics.readiness_after_activity(raw.table("sleep_records"), raw.stg_activity())
+
+
+def sleep_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly shortfall against each subject's 28-day median and the running sleep debt."""
+    return reports.sleep_debt(Raw(spark, data_dir).longest_sleep())

@@ -204,3 +204,20 @@ SELECT subject_id,
                * stddev_samp(readiness) FILTER (WHERE activity IS NOT NULL AND readiness IS NOT NULL))
   END AS r
 FROM pairs GROUP BY subject_id"""
+
+SLEEP_DEBT_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE},
+nights AS (
+  SELECT subject_id, day, total_sleep_duration / 3600.0 AS sleep_hours FROM longest
+  WHERE total_sleep_duration IS NOT NULL),
+based AS (
+  SELECT *, median(sleep_hours) OVER (PARTITION BY subject_id ORDER BY day
+    RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS baseline_hours
+  FROM nights),
+short AS (
+  SELECT *, CASE WHEN baseline_hours IS NOT NULL
+                 THEN greatest(baseline_hours - sleep_hours, 0.0) END AS shortfall_hours
+  FROM based)
+SELECT subject_id, day, sleep_hours, baseline_hours, shortfall_hours,
+  sum(coalesce(shortfall_hours, 0.0)) OVER (PARTITION BY subject_id ORDER BY day
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS debt_hours
+FROM short"""

@@ -29,6 +29,7 @@ CASES = [
     (reports, "sleep_regularity", reports_sql.SLEEP_REGULARITY_SQL),
     (reports, "readiness_vs_activity_lag", reports_sql.READINESS_VS_ACTIVITY_LAG_SQL),
     (reports, "sleep_debt", reports_sql.SLEEP_DEBT_SQL),
+    (reports, "weekday_sleep_pattern", reports_sql.WEEKDAY_SLEEP_PATTERN_SQL),
     (quality, "check_not_null", quality_sql.CHECK_NOT_NULL_SQL),
     (quality, "check_unique", quality_sql.CHECK_UNIQUE_SQL),
     (quality, "check_sleep_duration", quality_sql.CHECK_SLEEP_DURATION_SQL),

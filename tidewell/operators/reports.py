@@ -199,3 +199,12 @@ def sleep_debt(longest: DataFrame, baseline_days: int = 28,
                         F.sum(F.coalesce(F.col("shortfall_hours"), F.lit(0.0))).over(running))
             .select(*keys, "day", "sleep_hours", "baseline_hours", "shortfall_hours",
                     "debt_hours"))
+
+
+def weekday_sleep_pattern(longest: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Per subject and weekday (1 = Monday): nights, mean main-sleep hours and efficiency."""
+    keys = list(keys)
+    return (longest.groupBy(*keys, (F.weekday("day") + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("nights"),
+                 seconds_to_hours(F.avg("total_sleep_duration")).alias("mean_hours"),
+                 F.avg("efficiency").alias("mean_efficiency")))

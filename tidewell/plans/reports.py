@@ -121,3 +121,8 @@ def readiness_vs_activity_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly shortfall against each subject's 28-day median and the running sleep debt."""
     return reports.sleep_debt(Raw(spark, data_dir).longest_sleep())
+
+
+def weekday_sleep_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean main-sleep hours and efficiency per subject and weekday."""
+    return reports.weekday_sleep_pattern(Raw(spark, data_dir).longest_sleep())

@@ -221,3 +221,8 @@ SELECT subject_id, day, sleep_hours, baseline_hours, shortfall_hours,
   sum(coalesce(shortfall_hours, 0.0)) OVER (PARTITION BY subject_id ORDER BY day
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS debt_hours
 FROM short"""
+
+WEEKDAY_SLEEP_PATTERN_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE}
+SELECT subject_id, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS nights,
+  avg(total_sleep_duration) / 3600.0 AS mean_hours, avg(efficiency) AS mean_efficiency
+FROM longest GROUP BY ALL"""

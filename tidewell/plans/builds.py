@@ -13,7 +13,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewell.operators import marts, staging
 from tidewell.plans.common import Raw

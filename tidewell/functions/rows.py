@@ -28,11 +28,13 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     partition, a cheap shuffle of the raw rows lets every core take part.
     Inputs that already arrive in enough partitions are left alone.
     """
-    spark = df.sparkSession
-    target = parallelism or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own splits.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def first_present_column(df: DataFrame, candidates: Sequence[str]) -> str | None:

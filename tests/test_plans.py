@@ -14,6 +14,9 @@ BATCH_JOBS = [
     (quality, "suite_validation_run"), (events, "last_n_summary"),
     (events, "approx_device_bpm_quantiles"), (events, "message_lateness"),
     (builds, "load_sleep"), (builds, "load_weather"), (builds, "load_audit"),
+    (reports, "sleep_debt"), (reports, "sleep_regularity"), (reports, "weekday_sleep_pattern"),
+    (reports, "readiness_vs_activity_lag"), (events, "device_gap_report"),
+    (events, "hourly_bpm_profile"),
 ]
 
 

@@ -68,3 +68,10 @@ def test_command_line_lists_every_job():
     for name in ("weekly_summary", "heart_rate_ingest", "nightly_end_to_end", "data_test_run"):
         assert name in registry
     assert "build_marts" not in registry and "register_views" not in registry
+
+
+def test_command_line_writes_a_job_result(spark, sf_tiny):
+    from tidewell.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "weekly")
+    assert main(["weekly_summary", sf_tiny, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0

@@ -84,3 +84,13 @@ def test_gap_window_runs_on_aggregated_buckets(spark, sf_tiny):
     plan = _plan(events.device_gap_report(spark, sf_tiny))
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:], "the window must sit above the bucket aggregate"
+
+
+def test_sleep_debt_windows_share_one_shuffle(spark, sf_tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(reports.sleep_debt(spark, sf_tiny))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    window_part = plan[:plan.index("WindowGroupLimit")] if "WindowGroupLimit" in plan else plan
+    assert window_part.count("Exchange hashpartitioning(subject_id") == 1

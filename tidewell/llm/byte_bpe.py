@@ -8,7 +8,6 @@ without a normalizer).  The merge loops themselves live in ``token_counts``
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
 
 import regex
@@ -18,9 +17,20 @@ from pyspark.sql import SparkSession
 # marks, white space.
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A code point without a category, standing in for those that Unicode assigned
-# after the tokenizer's tables were made.
-UNASSIGNED = "͸"
+# Letters and numbers of Unicode 17 (code points in hexadecimal), which ``regex``
+# knows and the tokenizers library takes for other marks.
+NEW_LETTERS = """
+558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf
+10940-10959 10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f
+12550-12686 16ea0-16eb8 16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2
+18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff
+1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e
+2cea2-2cead 323b0-33479 3d000-3fc3f
+"""
+NEW_LETTER = regex.compile("[" + "".join(
+    "-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEW_LETTERS.split()) + "]")
+# A code point that no Unicode version gives a category.
+OTHER_MARK = "\u0378"
 NO_RANK = 1 << 62
 
 
@@ -73,10 +83,10 @@ def pieces(text: str) -> list[str]:
     """Split a text into the pieces inside which merges may happen."""
     if text.isascii():
         return PIECE.findall(text)
-    newer = [c for c in set(text) if c > "՗" and unicodedata.category(c) == "Cn"]
+    newer = [c for c in set(text) if c > "\u0557" and NEW_LETTER.match(c)]
     if not newer:
         return PIECE.findall(text)
-    view = text.translate(dict.fromkeys(map(ord, newer), UNASSIGNED))
+    view = text.translate(dict.fromkeys(map(ord, newer), OTHER_MARK))
     return [text[m.start():m.end()] for m in PIECE.finditer(view)]
 
 

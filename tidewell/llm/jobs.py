@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe_codec, token_counts
+from tidewell.llm import bpe_codec, simhash, token_counts
 from tidewell.session import prepare
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -28,6 +28,11 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash over four-word shingles and its near-duplicate group."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a 1,024-token context."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary_path())

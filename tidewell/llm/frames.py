@@ -58,11 +58,12 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(kind).to_pylist()]
 
 
-def in_pieces(texts: list[bytes], limit: int = SCAN_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts whose total length stays near ``limit``."""
+def in_pieces(texts: list[bytes], limit: int = SCAN_BYTES,
+              most: int = 20_000) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``most`` consecutive texts whose total length stays near ``limit``."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+        if i > start and (size + len(text) > limit or i - start >= most):
             yield start, i
             start, size = i, 0
         size += len(text)

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe_codec, simhash, token_counts
+from tidewell.llm import bpe_codec, decontaminate, quality, simhash, token_counts
 from tidewell.session import prepare
 
+# Rows are dealt into folds by the checksum of their id, written as text; a model
+# learns from all folds but one and is judged on that one.
+QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 BYTE_BPE = "byte_bpe_50k.json"
 
 
@@ -28,6 +31,25 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
+def held_out(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to the fold that no model learns from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of two folds in three."""
+    fold = held_out("doc_id", QUALITY_FOLDS, QUALITY_HELD_OUT)
+    scores = quality.score_quality(table(spark, data_dir, "documents"),
+                                   table(spark, data_dir, "labels"), learn=~fold)
+    return scores.select("doc_id", fold.alias("held_out"), "score", "predicted")
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten-word passages of the benchmark."""
+    return decontaminate.find_benchmark_words(table(spark, data_dir, "documents"),
+                                              table(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash over four-word shingles and its near-duplicate group."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))

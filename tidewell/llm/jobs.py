@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe_codec, decontaminate, quality, simhash, token_counts
+from tidewell.llm import bpe_codec, decontaminate, quality, repeats, simhash, token_counts
 from tidewell.session import prepare
 
 # Rows are dealt into folds by the checksum of their id, written as text; a model
@@ -50,6 +50,13 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                               table(spark, data_dir, "benchmark"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur twice in the corpus."""
+    kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash over four-word shingles and its near-duplicate group."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))

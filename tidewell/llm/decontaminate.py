@@ -50,7 +50,7 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
                      "shingles array<struct<hash: long, place: int>>", per_batch)
 
 
-def _bitmap(hashes: DataFrame) -> bytes:
+def shingle_bitmap(hashes: DataFrame) -> bytes:
     """The shared bitmap of the ``hash`` column, put together from at most 2**19 words."""
     bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     rows = (hashes.select(F.shiftright(bit, 6).cast("int").alias("word"),
@@ -84,7 +84,7 @@ def _scan(texts: list[bytes], sizes: list[int], bitmap: np.ndarray):
         yield first, data, word_starts, word_ends, bounds, keys, at, doc
 
 
-def _shingle_counts(docs: DataFrame, sizes: list[int], bitmap: bytes) -> DataFrame:
+def shingle_counts(docs: DataFrame, sizes: list[int], bitmap: bytes) -> DataFrame:
     """``hash, count``: how often each benchmark shingle occurs over all documents."""
     def per_batch(batch):
         bits = np.frombuffer(bitmap, np.uint64)
@@ -147,7 +147,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     # The rarest shingle of each distinct window; a window with one that no
     # document has can't occur.
-    counts = _shingle_counts(source, sizes, _bitmap(shingles))
+    counts = shingle_counts(source, sizes, shingle_bitmap(shingles))
     distinct = windows.groupBy("words").agg(F.first("shingles").alias("shingles"))
     rarest = (distinct.select("words", F.explode("shingles").alias("s"))
               .join(counts.withColumnRenamed("hash", "key"), F.col("s.hash") == F.col("key"), "left")
@@ -157,7 +157,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
               .where("r.count > 0").select("words", "r.place", "r.hash"))
     rarest = written(rarest, "benchmark-prefixes")
 
-    scanned = written(_candidates(source, sizes, _bitmap(rarest.select("hash")), window_words)
+    scanned = written(_candidates(source, sizes, shingle_bitmap(rarest.select("hash")), window_words)
                       .withColumn("row", F.monotonically_increasing_id()), "benchmark-candidates")
     length = F.size("words")
     start = F.col("at") - F.col("place")

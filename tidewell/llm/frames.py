@@ -43,7 +43,7 @@ def map_texts(df: DataFrame, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in per_batch(batch):
+            for columns in per_batch(batch) if batch.num_rows else ():
                 arrays = [pa.array(columns[field.name], type=field.type)
                           for field in arrow_schema]
                 if len(arrays[0]):

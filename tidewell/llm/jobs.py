@@ -13,12 +13,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import bpe_codec, decontaminate, quality, repeats, simhash, token_counts
+from tidewell.llm import (
+    bpe_codec,
+    decontaminate,
+    language,
+    personal_data,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    urls,
+)
 from tidewell.session import prepare
 
 # Rows are dealt into folds by the checksum of their id, written as text; a model
 # learns from all folds but one and is judged on that one.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+# What the crawl takes and leaves, by host and start of the path.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
+             ("allow", "org/fr/"))
 BYTE_BPE = "byte_bpe_50k.json"
 
 
@@ -44,6 +58,35 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", fold.alias("held_out"), "score", "predicted")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three folds in four."""
+    fold = held_out("doc_id", LANGUAGE_FOLDS, LANGUAGE_HELD_OUT)
+    found = language.identify_languages(table(spark, data_dir, "documents"), learn=~fold)
+    return found.select("doc_id", fold.alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take every crawled page, by rules and by the templates of its host's paths."""
+    return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of certain finds, and all spans."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
+                        F.sha2(listed("certain"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten-word passages of the benchmark."""
     return decontaminate.find_benchmark_words(table(spark, data_dir, "documents"),

@@ -99,20 +99,23 @@ def codec(vocabulary_text: str) -> Codec:
 
 def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
-    """Token ids of each whole text: ``doc_id, token_ids`` (array of int).
+    """Token ids of each whole text: ``doc_id, token_ids, exact``.
 
-    One row for each input row.  A null or empty text has an empty array.
+    ``exact`` tells whether the ids decode to the same text.  One row for each
+    input row; a null or empty text has an empty array.
     """
     vocabulary_text = byte_bpe.read_vocabulary_file(docs.sparkSession, vocabulary_path)
 
     def per_batch(batch):
         encoder = codec(vocabulary_text)
-        ids = [encoder.encode(t or "").astype(np.int32) for t in batch.column(1).to_pylist()]
-        yield {"doc_id": batch.column(0), "token_ids": ids}
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        ids = [encoder.encode(t).astype(np.int32) for t in texts]
+        yield {"doc_id": batch.column(0), "token_ids": ids,
+               "exact": [encoder.decode(i) == t for i, t in zip(ids, texts)]}
 
     source = pick(docs, doc_id=id_col, text=text_col)
-    return map_texts(source, f"doc_id {dict(source.dtypes)['doc_id']}, token_ids array<int>",
-                     per_batch)
+    return map_texts(source, f"doc_id {dict(source.dtypes)['doc_id']}, token_ids array<int>, "
+                     "exact boolean", per_batch)
 
 
 def decode(tokens: DataFrame, vocabulary_path: str, id_col: str = "doc_id",

@@ -17,6 +17,7 @@ from tidewell.llm import (
     bpe_codec,
     decontaminate,
     language,
+    neighbours,
     personal_data,
     quality,
     repeats,
@@ -70,6 +71,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, searched among all."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of certain finds, and all spans."""
     found = personal_data.find_personal_data(table(spark, data_dir, "documents"))

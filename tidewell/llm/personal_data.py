@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 # Possessive repeats give the same matches as greedy ones here, in linear time.
 HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]*+\Z")
+# Whether each ASCII character can stand before the @; the last entry is for all others.
+LOCAL_CHARACTER = [*(bool(re.match(r"[A-Za-z0-9._%+-]", chr(c))) for c in range(128)), False]
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -58,10 +60,6 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, end))
 
 
-LOCAL_CHARACTER = [bool(LOCAL.match(chr(c))) and bool(re.match(r"[A-Za-z0-9._%+-]", chr(c)))
-                   for c in range(128)] + [False]
-
-
 def certain_spans(text: str) -> list[tuple[int, int, int]]:
     """Identifiers of a certain form: (place in KINDS, start, end) in code points."""
     spans = [(0, a, b) for a, b in _emails(text)]
@@ -211,16 +209,13 @@ def mask(text: str | None, spans: list[dict]) -> str | None:
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, text`` with the personal data of each text replaced by its kind."""
-    source = pick(docs, doc_id=id_col, text=text_col)
-    found = find_personal_data(source).where(F.size("spans") > 0).select("doc_id", "spans")
-    # Rows with one id share their spans only if they share the text, so ids must be unique here.
-    kind = dict(source.dtypes)["doc_id"]
+    """``docs`` with the personal data in each text replaced by its kind; ids must be unique."""
+    found = (find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans")))
 
-    def per_batch(batch):
-        yield {"doc_id": batch.column(0),
-               "text": [mask(t, s or []) for t, s in zip(batch.column(1).to_pylist(),
-                                                         batch.column(2).to_pylist())]}
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else mask(t, list(s)) for t, s in zip(texts, spans)], dtype=object)
 
-    return map_texts(source.join(found, "doc_id", "left").select("doc_id", "text", "spans"),
-                     f"doc_id {kind}, text string", per_batch)
+    return (docs.join(found, docs[id_col] == found["found_id"], "left")
+            .withColumn(text_col, masked(text_col, "found_spans")).select(*docs.columns))

@@ -40,13 +40,13 @@ def made_up_rows():
     return [*rows, rows[30], (7, rows[40][1]), (None, rows[50][1])]
 
 
-@pytest.mark.parametrize("length, scan", [(40, None), (200, None), (40, 100)])
-def test_matches_brute_force(spark, monkeypatch, length, scan):
+@pytest.mark.parametrize("length, scan, crowded", [(40, None, 4096), (200, None, 4096), (40, 100, 2)])
+def test_matches_brute_force(spark, monkeypatch, length, scan, crowded):
     if scan:
         monkeypatch.setattr(repeats, "SCAN_BYTES", scan)
     rows = made_up_rows()
     docs = spark.createDataFrame([(t, i, 0) for i, t in rows], "text string, doc_id long, key int")
-    found = repeats.remove_repeats(docs, length=length).collect()
+    found = repeats.remove_repeats(docs, length=length, crowded_from=crowded).collect()
     def order(row):
         return (row[0] is None, row[0] or 0, row[1:])
     assert (sorted((tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in found), key=order)

@@ -13,7 +13,7 @@ from tidewell.session import run_dir
 
 # Texts are scanned with numpy in pieces of about this many bytes, so that the
 # scratch arrays (a few 8-byte values for each byte) stay small.
-SCAN_BYTES = 2_000_000
+SCAN_BYTES = 500_000
 
 
 def pick(df: DataFrame, **wanted: str) -> DataFrame:

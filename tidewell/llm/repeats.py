@@ -11,7 +11,9 @@ only groups that are still equal after a digit need the next one:
 * Digit 2 is everything that an anchor's strings cover.  Where that is equal, all
   of these strings repeat.
 * Digit 3, for what is left around the ends of repeated passages, is each single
-  string.  Equal groups are now exactly the repeated strings.
+  string.  Equal groups are now exactly the repeated strings.  The texts around a
+  run are few once copies are counted as one, and are compared in one task; runs
+  with very many of them have their strings grouped over the whole cluster.
 
 Digits are compared by 64-bit hashes with independent bases, two of them for
 each decision.
@@ -19,9 +21,12 @@ each decision.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +37,9 @@ from tidewell.llm.words import mixed, powers, room
 LENGTH = 200
 # The run at an anchor is this part of a string's length.
 RUN_PART = 3
+# Runs that stand in more different surroundings than this are compared string by
+# string over the cluster instead of inside one task.
+CROWDED = 4096
 RUN_BASE, SPAN_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 VALUES = np.random.default_rng(30).integers(1, 1 << 63, 256, dtype=np.uint64)
 # An anchor key holds the upper 40 bits of a run's hash and its place in the scanned part.
@@ -137,6 +145,10 @@ def _packed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return first << 12 | (last - first)
 
 
+# Every join with texts takes these columns, so that one shuffle serves them all.
+BODY = ("doc_id", "key", "n_bytes", "body")
+
+
 def _squeezed(source: DataFrame) -> DataFrame:
     """Texts compressed for a shuffle: ``doc_id, key, n_bytes, body``."""
     def per_batch(batch):
@@ -171,29 +183,82 @@ def _single_strings(texts: DataFrame, length: int) -> DataFrame:
     ``string`` and ``other`` are independent hashes of it.
     """
     def per_batch(batch):
-        for key, size, body, listed in zip(*(c.to_pylist() for c in batch.columns)):
-            text = np.frombuffer(_unpack(body, size), np.uint8)
-            packed = np.unique(np.array(listed, np.int64))
-            first, count = packed >> 12, (packed & 4095) + 1
-            part = 0
-            while part < len(first):
-                # Anchors that start within the next stretch of text are taken together.
-                stop = np.searchsorted(first, first[part] + SCAN_BYTES // 8)
-                begin, counts = first[part], count[part:stop]
-                data = text[begin:int((first[part:stop] + counts).max()) + length]
-                starts = np.repeat(first[part:stop] - begin, counts) + _counting(counts)
-                yield {"string": Hashes(data, RUN_BASE).of(starts, starts + length).view(np.int64),
-                       "other": (Hashes(data, SPAN_BASE).of(starts, starts + length)
-                                 >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                       "key": np.full(len(starts), key), "start": starts + begin}
-                part = stop
-
-    return map_texts(texts.select("key", "n_bytes", "body", "listed"),
-                     "string long, other int, key long, start long", per_batch)
+        for key, start, piece in _pieces(batch, length):
+            data = np.frombuffer(piece, np.uint8)
+            string, other = _string_hashes(data, np.arange(len(data) - length + 1), length)
+            yield {"string": string.view(np.int64), "other": other.view(np.int64),
+                   "key": np.full(len(string), key), "start": start + np.arange(len(string))}
+
+    return map_texts(texts.select(*BODY, F.col("listed.at").alias("at"), F.col("listed.run").alias("run")),
+                     "string long, other long, key long, start long", per_batch)
+
+
+def _string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    return (Hashes(data, RUN_BASE).of(starts, starts + length),
+            Hashes(data, SPAN_BASE).of(starts, starts + length))
+
+
+def _pieces(batch, length: int):
+    """``key, start, bytes`` of what each listed anchor's strings cover."""
+    for _, key, size, body, places, _ in zip(*(c.to_pylist() for c in batch.columns)):
+        text = _unpack(body, size)
+        for at in places:
+            first = at >> 12
+            yield key, first, text[first:first + (at & 4095) + length]
+
+
+def _surroundings(texts: DataFrame, length: int) -> DataFrame:
+    """``run, key, start, piece`` for each listed anchor."""
+    def per_batch(batch):
+        keys, starts, pieces = zip(*_pieces(batch, length))
+        yield {"run": [r for runs in batch.column(5).to_pylist() for r in runs],
+               "key": keys, "start": starts, "piece": pieces}
+
+    return map_texts(texts.select(*BODY, F.col("listed.at").alias("at"), F.col("listed.run").alias("run")),
+                     "run long, key long, start long, piece binary", per_batch)
+
+
+def _repeated_in_runs(length: int):
+    """Repeated strings among rows sorted by run, as ``key, start, end`` of joined stretches."""
+    def compare(keys, starts, pieces) -> pa.RecordBatch:
+        data, places = joined(pieces)
+        counts = np.diff(places) - length + 1
+        owner = np.repeat(np.arange(len(pieces)), counts)
+        offset = _counting(counts)
+        string, other = _string_hashes(data, places[owner] + offset, length)
+        order = np.lexsort((other, string))
+        same = (string[order[1:]] == string[order[:-1]]) & (other[order[1:]] == other[order[:-1]])
+        twice = np.zeros(len(order), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        found = np.flatnonzero(twice)
+        # Strings that start side by side in one piece make one stretch.
+        begins = np.ones(len(found), bool)
+        begins[1:] = (np.diff(found) > 1) | (owner[found[1:]] != owner[found[:-1]])
+        first, last = found[begins], found[np.append(begins[1:], True)[:len(found)]]
+        key, start = np.array(keys, np.int64)[owner[first]], np.array(starts, np.int64)[owner[first]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key), pa.array(start + offset[first]), pa.array(start + offset[last] + length)],
+            names=["key", "start", "end"])
+
+    def run(batches):
+        waiting = []
+        for batch in batches:
+            waiting += zip(*(c.to_pylist() for c in batch.columns))
+            if not waiting:
+                continue
+            # The last run may go on in the next batch.
+            whole = bisect_left(waiting, waiting[-1][0], key=itemgetter(0))
+            if whole:
+                yield compare(*zip(*(row[1:] for row in waiting[:whole])))
+                waiting = waiting[whole:]
+        if waiting:
+            yield compare(*zip(*(r[1:] for r in waiting)))
+
+    return run
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH) -> DataFrame:
+                   length: int = LENGTH, crowded_from: int = CROWDED) -> DataFrame:
     """Texts without the bytes that a repeated string covers.
 
     A byte goes if it lies in any string of ``length`` bytes that also starts
@@ -221,21 +286,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .unionAll(mixed_runs.join(classes.where("n > 1").select("run", "span"), ["run", "span"],
                                         "left_semi").select("key", "at")))
     # Digit 3, over the anchors that stand for a class.
-    listed = classes.groupBy("one.key").agg(F.collect_list("one.at").alias("listed"))
-    strings = _single_strings(_squeezed(source).join(listed, "key"), length)
+    crowded = (classes.groupBy("run").count().where(F.col("count") > crowded_from)
+               .select("run", F.lit(True).alias("crowded")))
+    bodies = _squeezed(source)
+    listed = written(classes.join(crowded, "run", "left")
+                     .groupBy("one.key", F.col("crowded").isNotNull().alias("crowded"))
+                     .agg(F.collect_list(F.struct("run", "one.at")).alias("listed")), "repeats-listed")
+    in_runs = (_surroundings(bodies.join(listed.where("not crowded"), "key"), length)
+               .repartition("run").sortWithinPartitions("run")
+               .mapInArrow(_repeated_in_runs(length), "key long, start long, end long"))
+    strings = _single_strings(bodies.join(listed.where("crowded"), "key"), length)
     twice = strings.groupBy("string", "other").count().where("count > 1").select("string", "other")
     single = strings.join(twice, ["string", "other"], "left_semi")
 
     start = F.shiftright("at", 12)
     spans = (closed.select("key", start.alias("start"),
                            (start + F.col("at").bitwiseAND(4095) + length).alias("end"))
+             .unionAll(in_runs)
              .unionAll(single.select("key", "start", (F.col("start") + length).alias("end"))))
     marks = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batch):
-        sizes = batch.column(1).to_pylist()
+        sizes = batch.column(2).to_pylist()
         removed, runs_cut, kept = [], [], []
-        for size, body, found in zip(sizes, batch.column(2).to_pylist(), batch.column(3)):
+        for size, body, found in zip(sizes, batch.column(3).to_pylist(), batch.column(4)):
             text = _unpack(body, size)
             if not found.is_valid:
                 removed.append(0), runs_cut.append(0), kept.append(text)
@@ -252,6 +326,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                "n_spans": runs_cut, "kept": kept}
 
     kind = dict(source.dtypes)["doc_id"]
-    return map_texts(_squeezed(source).join(marks, "key", "left")
-                     .select("doc_id", "n_bytes", "body", "spans"),
+    return map_texts(bodies.join(marks, "key", "left")
+                     .select(*BODY, "spans"),
                      f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary", cut)

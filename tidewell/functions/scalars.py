@@ -41,7 +41,9 @@ def lenient_int(c) -> Column:
     10; text that is not a number, or a value outside the integer range, is NULL.
     """
     c = _col(c)
-    exact = F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("decimal(38,9)")
+    # Eleven digits before the point hold every integer; the rest keeps the
+    # fraction, so that it is rounded once.
+    exact = F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("decimal(38,27)")
     return F.bround(exact, 0).try_cast("int")
 
 

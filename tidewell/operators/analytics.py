@@ -32,6 +32,9 @@ def dedupe_commits(stg_commits: DataFrame, keys: Sequence[str] = SUBJECT) -> Dat
                  F.count(F.lit(1)).alias("push_rows")))
 
 
+ROUNDING = 1e-12
+
+
 def metric_correlations(daily: DataFrame, metrics: Sequence[str] = CORRELATION_METRICS,
                         keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Sample Pearson r per subject for every metric pair, over rows where both are set.
@@ -80,7 +83,9 @@ def weekly_trend(weekly: DataFrame, metrics: Sequence[str] = TREND_METRICS,
     n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
     slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
     r2 = F.when((n >= 2) & (sxx > 0) & (syy > 0), (sxy * sxy) / (sxx * syy))
-    sse = F.greatest(F.lit(0.0), syy - F.when(sxx > 0, sxy * sxy / sxx))
+    rest = syy - F.when(sxx > 0, sxy * sxy / sxx)
+    # A perfect fit leaves a residual at the level of rounding, not exactly zero.
+    sse = F.when(rest > syy * ROUNDING, rest).otherwise(0.0)
     se = F.sqrt(sse / (n - 2) / sxx)
     t_stat = F.when((n >= 3) & (sxx > 0) & (se > 0), slope / se)
     return stats.select(*keys, "metric", "n", slope.alias("slope"), r2.alias("r2"),

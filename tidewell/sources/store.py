@@ -29,6 +29,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder or several files, on any file system.
+
+    Patterns count as what they match; a path that matches nothing raises
+    ``FileNotFoundError``.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    found = fs.globStatus(hpath)
+    if not found:
+        raise FileNotFoundError(path)
+    return len(found) > 1 or bool(found[0].isDirectory())
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):

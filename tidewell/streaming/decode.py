@@ -6,7 +6,7 @@ on a batch DataFrame and on a streaming one (no state, no shuffle).
 A message is accepted when its value is valid UTF-8 holding exactly one JSON
 object, and each of ``timestamp``, ``event_type``, ``bpm`` and ``device_id``
 that is present and not JSON null converts: the timestamp from ISO-8601 text
-to an instant, bpm from a JSON number or numeric text to an integer, the
+(a full date and a clock time, with or without an offset) to an instant, bpm from a JSON number or numeric text to an integer, the
 other two to text.  Missing or null fields are NULL; other fields are ignored.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.json_text import NUMERIC_VARIANT, variant_text
 from tidewell.functions.rows import keep_where
-from tidewell.functions.scalars import lenient_int
+from tidewell.functions.scalars import ISO_DATETIME_TEXT, lenient_int
 
 # Outcomes of decoding one message.
 TOMBSTONE = "tombstone"
@@ -80,7 +80,8 @@ def with_typed_fields(decoded: DataFrame) -> DataFrame:
           .withColumn("_ts_text", F.when(F.col("_timestamp_kind") == "STRING",
                                          variant_text(F.col("_f.timestamp"), "$")))
           .withColumn("_bpm_text", F.when(bpm_usable, variant_text(F.col("_f.bpm"), "$")))
-          .withColumn("timestamp_typed", F.try_to_timestamp(F.col("_ts_text")))
+          .withColumn("timestamp_typed", F.when(
+              F.col("_ts_text").rlike(ISO_DATETIME_TEXT), F.try_to_timestamp(F.col("_ts_text"))))
           .withColumn("bpm", lenient_int(F.col("_bpm_text")))
           .withColumn("event_type", variant_text(F.col("_f.event_type"), "$"))
           .withColumn("device_id", variant_text(F.col("_f.device_id"), "$")))

@@ -6,13 +6,13 @@ with Kafka's columns.  Each micro-batch is typed with
 the event table, rejects go to the reject table with a reason (both are
 partitions of one typed-message dataset, so each batch is decoded once).
 
-Ids are a pure function of the message's place in the topic:
-``offset * PARTITION_SLOTS + partition + 1``.  They are positive, distinct,
-and increase with offset inside a partition, and no state is shared between
-batches, so a batch replayed after a restart (same batch id and offsets, as
-Structured Streaming guarantees from its offset log), or a writer still
-finishing after a stop, always produces the same ids.  Each batch writes into
-its own ``batch_id=N`` partition, which a replay replaces.
+Ids rise with ingestion: the upper bits are the number of the micro-batch, the
+lower ones the message's place in it, which rises with the offset inside a
+topic partition.  A cursor over ids therefore never misses a later event.  No
+state is shared between batches, so a batch replayed after a restart (same batch
+id and offsets, as Structured Streaming guarantees from its offset log) always
+produces the same ids.  Each batch writes into its own ``batch_id=N`` partition,
+which a replay replaces.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.rows import spread
+from tidewell.sources import store
 from tidewell.sources.tables import HEART_RATE_MESSAGES
 from tidewell.streaming import decode
 
@@ -64,26 +65,42 @@ def read_topic(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 def read_files(spark: SparkSession, source: str, schema,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of a folder, or over one file of a folder."""
+    """A stream over the Parquet files of a folder, or over one file of a folder.
+
+    ``source`` can be a path or URI of any file system that Spark knows; one that
+    doesn't exist raises ``FileNotFoundError``.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if not store.is_folder(spark, source):
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-PARTITION_SLOTS = 4096
+# Bits of an id that number the messages of one batch; the batch's number is above
+# them.  This leaves room for 10**8 batches of 6 * 10**10 offsets each.
+PLACE_BITS = 36
 
 
-def with_ids(messages: DataFrame) -> DataFrame:
-    """Add ``id`` from (partition, offset); partitions must be below ``PARTITION_SLOTS``."""
-    in_range = (F.col("partition") >= 0) & (F.col("partition") < PARTITION_SLOTS)
-    slot = F.when(in_range, F.col("partition")).otherwise(
-        F.raise_error(F.lit(f"topic partition outside 0..{PARTITION_SLOTS - 1}")))
-    return messages.withColumn(
-        "id", F.col("offset") * F.lit(PARTITION_SLOTS) + slot.cast("bigint") + F.lit(1))
+def with_ids(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``id``: higher than in any earlier batch, and rising with the offset.
+
+    Topic partitions follow each other: each takes as many places as its range of
+    offsets in the batch is long.
+    """
+    earlier = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.col("high") - F.col("low") + 1
+    # One row for each topic partition.
+    ranges = (messages.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+              .withColumn("_before", F.coalesce(F.sum(length).over(earlier), F.lit(0)) - F.col("low"))
+              .select("partition", "_before"))
+    place = F.col("_before") + F.col("offset")
+    checked = F.when(place < 1 << PLACE_BITS, place).otherwise(
+        F.raise_error(F.lit("a batch holds too many offsets to number")))
+    return (messages.join(F.broadcast(ranges), "partition")
+            .withColumn("id", F.lit(batch_id << PLACE_BITS).cast("bigint") + checked + 1).drop("_before"))
 
 
 def write_batch(messages: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -93,7 +110,7 @@ def write_batch(messages: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     messages land in the ``accepted=true`` and ``accepted=false`` partitions
     of the batch's own ``batch_id`` partition.
     """
-    typed = decode.typed_messages(spread(with_ids(messages)))
+    typed = decode.typed_messages(spread(with_ids(messages, batch_id)))
     rows = typed.select(
         "partition", "offset", "id", F.col("timestamp_typed").alias("timestamp"),
         "event_type", "bpm", "device_id", F.current_timestamp().alias("ingested_at"),
@@ -131,7 +148,6 @@ MESSAGE_COLUMNS = ("partition int, offset bigint, id bigint, timestamp timestamp
 
 def create_tables(spark: SparkSession, paths: IngestPaths) -> None:
     """Create the (empty) event and reject tables when they do not exist yet."""
-    from tidewell.sources import store
     if not store.exists(spark, paths.messages):
         spark.createDataFrame([], MESSAGE_COLUMNS).write.mode("errorifexists") \
             .partitionBy("batch_id", "accepted").parquet(paths.messages)

@@ -161,7 +161,9 @@ def test_nightly_chain_reports_every_stage(spark, sf_small):
     from tidewell.plans import nightly
     rows = nightly.nightly_end_to_end(spark, sf_small).collect()
     stages = {r.stage for r in rows}
-    assert stages == {"load", "marts", "data_tests", "suites"}
+    assert stages == {"load", "marts", "data_tests", "suites", "validation"}
+    failed = any(r.status == "FAIL" for r in rows if r.stage == "suites")
+    assert [r.status for r in rows if r.stage == "validation"] == ["FAIL" if failed else "PASS"]
     assert len([r for r in rows if r.stage == "data_tests"]) == 22
     assert {r.item for r in rows if r.stage == "suites"} == {"sleep", "activity", "weather"}
     landed = spark.read.parquet(f"{sf_small}/api_responses.parquet")

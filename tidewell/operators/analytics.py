@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBJECT = ("subject_id",)
@@ -39,24 +39,24 @@ def metric_correlations(daily: DataFrame, metrics: Sequence[str] = CORRELATION_M
                         keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Sample Pearson r per subject for every metric pair, over rows where both are set.
 
-    Each daily row is unpivoted into one row per pair, then one aggregation
-    (partial, then one shuffle by subject and pair) gives the count,
-    covariance and standard deviations over the rows where both are set.  r is NULL below two
-    pairs or when either side is constant (zero standard deviation).
+    One aggregation by subject gives the count, covariance and standard
+    deviations of all pairs at once, each over the rows where both are set; its
+    one row per subject is then unpivoted.  r is NULL below two pairs or when
+    either side is constant (zero standard deviation).
     """
     keys = list(keys)
-    pairs = F.array(*[
-        F.struct(F.lit(mx).alias("metric_x"), F.lit(my).alias("metric_y"),
-                 F.col(mx).cast("double").alias("x"), F.col(my).cast("double").alias("y"))
-        for mx, my in combinations(metrics, 2)])
-    long = daily.select(*keys, F.inline(pairs))
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    stats = long.groupBy(*keys, "metric_x", "metric_y").agg(
-        F.count_if(both).alias("n_pairs"),
-        F.covar_samp(x, y).alias("c"),
-        F.stddev_samp(x).alias("sx"),
-        F.stddev_samp(y).alias("sy"))
+
+    def pair(metric_x: str, metric_y: str) -> Column:
+        x, y = F.col(metric_x).cast("double"), F.col(metric_y).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        x, y = F.when(both, x), F.when(both, y)
+        return F.struct(F.lit(metric_x).alias("metric_x"), F.lit(metric_y).alias("metric_y"),
+                        F.count_if(both).alias("n_pairs"), F.covar_samp(x, y).alias("c"),
+                        F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+
+    stats = (daily.groupBy(*keys)
+             .agg(F.array(*[pair(mx, my) for mx, my in combinations(metrics, 2)]).alias("pairs"))
+             .select(*keys, F.inline("pairs")))
     r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
     return stats.select(*keys, "metric_x", "metric_y", "n_pairs", r.alias("r"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -246,14 +247,24 @@ SUITES = (
 )
 
 
-def expect_columns(relations: Mapping[str, DataFrame],
-                   suites: Sequence[Suite] = SUITES) -> DataFrame:
-    """Required columns missing from each suite's relation (extras allowed)."""
+def missing_columns(suite: Suite, relation: DataFrame,
+                    absent: Mapping[str, Iterable[str]]) -> list[str]:
+    """Required columns that the relation lacks or that ``absent`` lists for it, sorted."""
+    present = set(relation.columns) - set(absent.get(suite.relation, ()))
+    return sorted(set(suite.required_columns) - present)
+
+
+def expect_columns(relations: Mapping[str, DataFrame], suites: Sequence[Suite] = SUITES,
+                   absent: Mapping[str, Iterable[str]] = MappingProxyType({})) -> DataFrame:
+    """Required columns missing from each suite's relation (extras allowed).
+
+    ``absent`` names columns that a relation has only as NULLs, because the
+    stored table behind it lacks their field.
+    """
     spark = next(iter(relations.values())).sparkSession
     rows = []
     for s in suites:
-        present = set(relations[s.relation].columns)
-        missing = sorted(c for c in s.required_columns if c not in present)
+        missing = missing_columns(s, relations[s.relation], absent)
         rows.append((s.name, missing, not missing))
     schema = "suite string, missing_columns array<string>, success boolean"
     return spark.createDataFrame(rows, schema)
@@ -301,19 +312,18 @@ def expect_between_mostly(relations: Mapping[str, DataFrame],
     return out
 
 
-def suite_verdicts(relations: Mapping[str, DataFrame],
-                   suites: Sequence[Suite] = SUITES) -> DataFrame:
+def suite_verdicts(relations: Mapping[str, DataFrame], suites: Sequence[Suite] = SUITES,
+                   absent: Mapping[str, Iterable[str]] = MappingProxyType({})) -> DataFrame:
     """PASS, FAIL or SKIP per suite with evaluated, passed and failed expectation counts.
 
     Each suite is one aggregation over its relation: the row count, the NULL
     counts and the in-range counts together; the verdicts are derived from
-    that single row.
+    that single row.  ``absent`` is as in :func:`expect_columns`.
     """
     out = None
     for s in suites:
         rel = relations[s.relation]
-        present = set(rel.columns)
-        columns_ok = all(c in present for c in s.required_columns)
+        columns_ok = not missing_columns(s, rel, absent)
         aggs = [F.count(F.lit(1)).alias("row_count")]
         checks = [F.lit(columns_ok)]
         for i, c in enumerate(s.not_null):

@@ -26,6 +26,14 @@ SLEEP_MEASURES = ("total_sleep_duration", "rem_sleep_duration", "deep_sleep_dura
 STG_SLEEP_COLUMNS = ("subject_id", "id", "day", "total_sleep_duration", "rem_sleep_duration",
                      "deep_sleep_duration", "efficiency", "hr_lowest", "hr_average")
 
+# Raw fields of staged columns that have another name there.
+RENAMED_FIELDS = {
+    "hr_lowest": "lowest_heart_rate", "hr_average": "average_heart_rate",
+    "activity_score": "score",
+    "temp_kelvin": "main.temp", "humidity": "main.humidity", "pressure": "main.pressure",
+    "wind_speed": "wind.speed",
+}
+
 ACTIVITY_MEASURES = ("active_calories", "total_calories", "steps",
                      "equivalent_walking_distance", "sedentary_time")
 

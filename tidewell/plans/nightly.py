@@ -7,7 +7,8 @@
    responses), weather rows as loaded, commits of push events once per
    (event, position).
 3. Build and write the daily and weekly marts from them.
-4. Run the declared data tests (failing rows stored) and the expectation suites.
+4. Run the declared data tests (failing rows stored) and the expectation suites,
+   and give one overall verdict: FAIL if any suite failed.
 
 The result has one row per step outcome: (stage, item, status, value).
 """
@@ -74,7 +75,7 @@ def nightly_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
                                 loaded["weather_observations"], loaded["commits"])
     relations = build_marts_from(spark, staged, os.path.join(root, "marts"))
     tests = run_data_tests(spark, relations, os.path.join(root, "tests"))
-    suites = quality.suite_verdicts(relations)
+    suites = store.replace(quality.suite_verdicts(relations), os.path.join(root, "suites"))
     load_rows = (audit.groupBy("feed", "status").agg(F.count(F.lit(1)).alias("value"))
                  .select(F.lit("load").alias("stage"), F.col("feed").alias("item"),
                          "status", "value"))
@@ -85,4 +86,8 @@ def nightly_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
                              "status", F.col("failures").alias("value"))
     suite_rows = suites.select(F.lit("suites").alias("stage"), F.col("suite").alias("item"),
                                "status", F.col("failed").alias("value"))
-    return load_rows.unionByName(mart_rows).unionByName(test_rows).unionByName(suite_rows)
+    overall_rows = quality.overall_verdict(suites).select(
+        F.lit("validation").alias("stage"), F.lit("overall").alias("item"),
+        F.col("verdict").alias("status"), F.col("skipped").alias("value"))
+    return (load_rows.unionByName(mart_rows).unionByName(test_rows).unionByName(suite_rows)
+            .unionByName(overall_rows))

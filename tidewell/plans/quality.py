@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.operators import quality
+from tidewell.operators import quality, staging
+from tidewell.plans.builds import build_marts_from
 from tidewell.plans.common import Raw
 from tidewell.session import run_dir
+from tidewell.sources import store
+from tidewell.sources.tables import empty_table, stored_fields
 
+LOG = logging.getLogger(__name__)
 
-def tested_relations(raw: Raw) -> dict[str, DataFrame]:
-    """The staged relations and marts that the data tests and suites read."""
-    return {
+
+def tested_relations(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str, DataFrame]:
+    """The staged relations and marts that the data tests read, written under ``warehouse``.
+
+    Each raw table is read once, however many tests look at what is made of it.
+    """
+    raw = Raw(spark, data_dir)
+    return build_marts_from(spark, {
         "stg_sleep": raw.stg_sleep(),
         "stg_activity": raw.stg_activity(),
         "stg_weather": raw.stg_weather(),
         "stg_commits": raw.stg_commits(("sha",)),
-        "daily_health_weather": raw.daily_health_weather(),
-        "daily_wellness": raw.daily_wellness(),
-        "weekly_summary": raw.weekly_summary(),
-    }
+    }, warehouse)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of each declared not-null column."""
-    return quality.check_not_null(tested_relations(Raw(spark, data_dir)))
+    return quality.check_not_null(
+        tested_relations(spark, data_dir, run_dir(spark, "check_not_null")))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeating within a subject in columns declared unique."""
-    return quality.check_unique(tested_relations(Raw(spark, data_dir)))
+    return quality.check_unique(
+        tested_relations(spark, data_dir, run_dir(spark, "check_unique")))
 
 
 def check_sleep_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,29 +79,62 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_relationships(children, raw.table("subjects"))
 
 
-def _suite_relations(raw: Raw) -> dict[str, DataFrame]:
-    return {"stg_sleep": raw.stg_sleep(), "stg_activity": raw.stg_activity(),
-            "stg_weather": raw.stg_weather()}
+# The raw table and the staging step behind each suite's relation.
+STAGED_FROM = {
+    "stg_sleep": ("sleep_records", staging.stg_sleep),
+    "stg_activity": ("activity_records", staging.stg_activity),
+    "stg_weather": ("weather_observations", staging.stg_weather),
+}
+
+
+def _suite_relations(raw: Raw) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+    """Each suite's relation, and the columns whose field its stored table lacks.
+
+    A table that does not exist counts as one without rows, so that its suite is
+    skipped and the others still run.
+    """
+    relations, absent = {}, {}
+    for relation, (table, stage) in STAGED_FROM.items():
+        fields = stored_fields(raw.spark, raw.data_dir, table)
+        source = empty_table(raw.spark, table) if fields is None else raw.table(table)
+        relations[relation] = stage(source)
+        absent[relation] = [c for c in relations[relation].columns
+                            if staging.RENAMED_FIELDS.get(c, c) not in (fields or ())]
+    return relations, absent
 
 
 def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required columns of each suite's relation."""
-    return quality.expect_columns(_suite_relations(Raw(spark, data_dir)))
+    """Required columns that the stored table behind each suite's relation lacks."""
+    relations, absent = _suite_relations(Raw(spark, data_dir))
+    return quality.expect_columns(relations, absent=absent)
 
 
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier columns without NULLs, per suite."""
-    return quality.expect_not_null(_suite_relations(Raw(spark, data_dir)))
+    return quality.expect_not_null(_suite_relations(Raw(spark, data_dir))[0])
 
 
 def expect_between_mostly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible-range expectations, per suite and column."""
-    return quality.expect_between_mostly(_suite_relations(Raw(spark, data_dir)))
+    return quality.expect_between_mostly(_suite_relations(Raw(spark, data_dir))[0])
+
+
+def validate(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Verdicts per suite and the overall one, stored as ``suites`` and ``overall``."""
+    relations, absent = _suite_relations(Raw(spark, data_dir))
+    suites = store.replace(quality.suite_verdicts(relations, absent=absent),
+                           os.path.join(out_dir, "suites"))
+    overall = store.replace(quality.overall_verdict(suites), os.path.join(out_dir, "overall"))
+    return suites, overall
 
 
 def suite_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PASS, FAIL or SKIP per expectation suite."""
-    return quality.suite_verdicts(_suite_relations(Raw(spark, data_dir)))
+    """PASS, FAIL or SKIP per expectation suite; the overall verdict is stored and logged."""
+    suites, overall = validate(spark, data_dir, run_dir(spark, "suite_validation_run"))
+    verdict = overall.first()
+    LOG.log(logging.ERROR if verdict["verdict"] == "FAIL" else logging.INFO,
+            "suites: %s, %d skipped", verdict["verdict"], verdict["skipped"])
+    return suites
 
 
 def run_data_tests(spark: SparkSession, relations: dict[str, DataFrame], out_dir: str,
@@ -114,9 +156,9 @@ def run_data_tests(spark: SparkSession, relations: dict[str, DataFrame], out_dir
 def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 declared data tests over the staged relations and marts, failures stored.
 
-    All tests run as one Spark job over lazily defined relations: each test
-    reads only the columns it needs, and nothing is materialised except the
-    failing rows.
+    The relations are written once; each test then reads only the columns it
+    needs of them.
     """
-    relations = tested_relations(Raw(spark, data_dir))
-    return run_data_tests(spark, relations, run_dir(spark, "data_test_run"))
+    out = run_dir(spark, "data_test_run")
+    relations = tested_relations(spark, data_dir, os.path.join(out, "marts"))
+    return run_data_tests(spark, relations, out)

@@ -42,29 +42,36 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return len(found) > 1 or bool(found[0].isDirectory())
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    fs, hpath, jvm = _fs(spark, table_dir)
+def _newest_committed(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
+    """The newest committed version folder, older than version ``before`` if given.
+
+    Looks from the newest version back and stops at the first committed one.
+    """
+    fs, hpath, _ = _fs(spark, table_dir)
     if not fs.exists(hpath):
-        return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if (status.isDirectory() and name.startswith("v")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS))):
-            names.append(name)
-    return sorted(names)
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(hpath))
+    for name in sorted((n for n in names if n.startswith("v")), reverse=True):
+        path = os.path.join(table_dir, name)
+        if (before is None or name < before) and exists(spark, os.path.join(path, SUCCESS)):
+            return path
+    return None
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version folder of a table, or None."""
-    names = _committed_versions(spark, table_dir)
-    return os.path.join(table_dir, names[-1]) if names else None
+    return _newest_committed(spark, table_dir)
 
 
 def version_before(spark: SparkSession, table_dir: str, version: str) -> str | None:
     """The newest committed version older than ``version``, or None."""
-    names = [n for n in _committed_versions(spark, table_dir) if n < version]
-    return os.path.join(table_dir, names[-1]) if names else None
+    return _newest_committed(spark, table_dir, version)
+
+
+def drop_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Delete one version; for jobs that expire versions which they wrote themselves."""
+    fs, hpath, _ = _fs(spark, os.path.join(table_dir, version))
+    fs.delete(hpath, True)
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",

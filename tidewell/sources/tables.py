@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -181,6 +182,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_fields(spark: SparkSession, data_dir: str, name: str) -> set[str] | None:
+    """Fields that the files of raw table ``name`` hold, nested ones as ``main.temp``.
+
+    None when the table does not exist or has no Parquet file.
+    """
+    try:
+        schema = spark.read.parquet(table_path(data_dir, name)).schema
+    except AnalysisException:
+        return None
+
+    def names(struct: T.StructType, lead: str = "") -> set[str]:
+        found = set()
+        for field in struct:
+            found.add(lead + field.name)
+            if isinstance(field.dataType, T.StructType):
+                found |= names(field.dataType, f"{lead}{field.name}.")
+        return found
+
+    return names(schema)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A typed, empty stand-in for raw table ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])

@@ -14,6 +14,8 @@
 from __future__ import annotations
 
 import decimal
+import os
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,31 +165,42 @@ def last_n_device_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- cursor refresh ---------------------------------------------------------
 
 CURSOR_SCHEMA = "cursor bigint"
+# Versions of the window, summary and cursor that stay readable while newer ones arrive.
+KEPT_VERSIONS = 20
 
 
-def read_cursor(spark: SparkSession, cursor_dir: str) -> int:
-    """The stored cursor (highest id already summarised), 0 when none."""
-    stored = store.read_current(spark, cursor_dir, schema=CURSOR_SCHEMA)
-    if stored is None:
+def read_cursor(spark: SparkSession, cursor_dir: str, before: str | None = None) -> int:
+    """The stored cursor (highest id already summarised), 0 when none.
+
+    With ``before``, the cursor as it was before that version.
+    """
+    path = (store.current_version(spark, cursor_dir) if before is None
+            else store.version_before(spark, cursor_dir, before))
+    if path is None:
         return 0
-    row = stored.first()
+    row = spark.read.schema(CURSOR_SCHEMA).parquet(path).first()
     return int(row["cursor"]) if row and row["cursor"] is not None else 0
 
 
 def refresh_summary(events: DataFrame, cursor_dir: str, out_dir: str,
-                    n: int = event_ops.LAST_N) -> DataFrame:
+                    n: int = event_ops.LAST_N, version: str | None = None) -> DataFrame:
     """Check the cursor, summarise the last n events when new ones arrived, advance the cursor.
 
     The result row is written under ``out_dir`` and returned read back; the
-    next cursor is ``last_id`` on a run and unchanged on a skip.
+    next cursor is ``last_id`` on a run and unchanged on a skip.  With
+    ``version``, summary and cursor are stored under that name and start from
+    the cursor before it, so repeating a refresh gives the same summary and
+    cursor again.
     """
     spark = events.sparkSession
-    cursor = read_cursor(spark, cursor_dir)
-    result = store.replace(event_ops.summary_refresh(events, cursor, n), out_dir)
+    cursor = read_cursor(spark, cursor_dir, version)
+    result = spark.read.parquet(store.write_version(
+        event_ops.summary_refresh(events, cursor, n), out_dir, version=version))
     row = result.select("status", "last_id").first()
-    if row is not None and row["status"] == "run":
-        store.write_version(spark.createDataFrame([(int(row["last_id"]),)], CURSOR_SCHEMA),
-                            cursor_dir)
+    if row["status"] == "run" or version is not None:
+        reached = int(row["last_id"]) if row["status"] == "run" else cursor
+        store.write_version(spark.createDataFrame([(reached,)], CURSOR_SCHEMA), cursor_dir,
+                            version=version)
     return result
 
 
@@ -199,21 +212,31 @@ def start_summary_refresh(log_stream: DataFrame, window_dir: str, cursor_dir: st
 
     The last n events are kept as a small table: each batch's window is the n
     highest ids of the previous window and the batch's new rows, so a trigger
-    reads its own rows plus n, never the whole log.  Windows are versions
-    named after the batch and built from the version before it, so a replayed
-    batch rebuilds the same window.
+    reads its own rows plus n, never the whole log.  Windows, summaries and
+    cursors are versions named after the batch and built from the version
+    before it, so a replayed batch gives the same three again.  Of the versions
+    that this query has written, the last ``KEPT_VERSIONS`` stay.
     """
     spark = log_stream.sparkSession
+    tables = (window_dir, cursor_dir, out_dir)
+    own_versions: deque[str] = deque()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = f"v{batch_id:020d}"
+        new = not any(store.exists(spark, os.path.join(t, version)) for t in tables)
         earlier = store.version_before(spark, window_dir, version)
         rows = batch.select(*HR_EVENT_LOG.fieldNames())
         if earlier is not None:
             rows = spark.read.schema(HR_EVENT_LOG).parquet(earlier).unionByName(rows)
         window = spark.read.parquet(
             store.write_version(event_ops.last_n_events(rows, n), window_dir, version=version))
-        refresh_summary(window, cursor_dir, out_dir, n)
+        refresh_summary(window, cursor_dir, out_dir, n, version)
+        if new:
+            own_versions.append(version)
+        while len(own_versions) > KEPT_VERSIONS:
+            expired = own_versions.popleft()
+            for table in tables:
+                store.drop_version(spark, table, expired)
 
     writer = (log_stream.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))

@@ -128,16 +128,60 @@ def test_incremental_weekly_rollup_matches_table(spark, sf_small):
     from tidewell.sources import responses
     landed = spark.read.parquet(f"{sf_small}/api_responses.parquet")
     loads = incremental.typed_loads(responses.load_sleep(landed))
-    table, weekly = incremental.apply_loads_by_month(spark, loads,
-                                                     tempfile.mkdtemp(prefix="incr-"))
+    root = tempfile.mkdtemp(prefix="incr-")
+    incremental.apply_loads_by_month(spark, loads, root)
     full = incremental.latest_per_id(loads)
-    assert spark_rows(incremental.read_table(spark, table)) == spark_rows(
+    assert spark_rows(incremental.read_table(spark, root)) == spark_rows(
         full.select(*incremental.TABLE_COLUMNS))
-    stored = spark.read.parquet(weekly).select("subject_id", "week_start", "avg_sleep_hours",
-                                               "avg_efficiency", "sessions")
+    stored = incremental.weekly_table(spark, root).read()
     assert spark_rows(stored) == spark_rows(incremental.weekly_rollup(full))
 
 
+def test_second_refresh_parses_only_the_new_response(spark, sf_tiny, monkeypatch):
+    import tempfile
+    from tidewell.operators import incremental
+    from tidewell.sources import responses
+    landed = spark.read.parquet(f"{sf_tiny}/api_responses.parquet")
+    # A response from the middle, so that it is neither the latest nor has the highest id.
+    ids = sorted(r.response_id for r in
+                 responses.load_sleep(landed).select("response_id").distinct().collect())
+    late = ids[len(ids) // 2]
+    data_dir = tempfile.mkdtemp(prefix="landed-")
+    target = f"{data_dir}/api_responses.parquet"
+    landed.where(F.col("response_id") != late).write.parquet(target)
+    parsed = []
+    load_sleep = responses.load_sleep
+
+    def recorded(rows):
+        parsed.append({r.response_id for r in rows.select("response_id").collect()})
+        return load_sleep(rows)
+
+    monkeypatch.setattr(responses, "load_sleep", recorded)
+    builds.incremental_refresh(spark, data_dir)
+    landed.where(F.col("response_id") == late).write.mode("append").parquet(target)
+    second = builds.incremental_refresh(spark, data_dir)
+    full = incremental.latest_per_id(incremental.typed_loads(load_sleep(landed)))
+    assert spark_rows(second) == spark_rows(full.select(*incremental.TABLE_COLUMNS))
+    third = builds.incremental_refresh(spark, data_dir)
+    assert spark_rows(third) == spark_rows(second)
+    assert late not in parsed[0] and parsed[1:] == [{late}, set()]
+
+
+def test_load_reads_the_responses_once(spark, sf_tiny):
+    import tempfile
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    landed = spark.read.parquet(f"{sf_tiny}/api_responses.parquet")
+    builds.load_responses(spark, landed.mapInArrow(counted, landed.schema),
+                          tempfile.mkdtemp(prefix="load-"))
+    assert seen.value == landed.count()
+
+
 def test_load_writes_only_loaded_responses(spark, odd_dir):
     import tempfile
     from tidewell.sources import store

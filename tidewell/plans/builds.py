@@ -13,13 +13,15 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.operators import marts, staging
+from tidewell.operators import incremental, marts, staging
 from tidewell.plans.common import Raw
 from tidewell.session import prepare, run_dir, shared_dir
 from tidewell.sources import responses, store
 from tidewell.sources.tables import SLEEP_RECORDS, empty_table
 
+
 def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job's tables over one data folder."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
@@ -160,19 +162,26 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_responses(spark: SparkSession, landed: DataFrame, warehouse: str) -> DataFrame:
     """Load landed responses into the raw tables under ``warehouse``; return the audit rows.
 
-    Skipped responses contribute nothing to any raw table.  Raw records are
-    range-partitioned by (subject, day) so each subject's rows sit together
-    without one task holding a busy subject whole.
+    The responses are read and their bodies parsed once, into a table split by the
+    feed they load as; everything else derives from it.  Skipped responses
+    contribute nothing to any raw table.  Raw records are partitioned by subject
+    and day, so that no task holds a busy subject whole.
     """
+    loads_as = F.when(responses.loadable(), F.col("feed")).otherwise("none")
+    landed = store.replace(responses.parsed(landed).withColumn("loads_as", loads_as),
+                           os.path.join(warehouse, "parsed"), partition_by=("loads_as",))
+
+    def loaded(feed: str) -> DataFrame:
+        return landed.where(F.col("loads_as") == feed)
+
     def put(name: str, df: DataFrame, fmt: str = "parquet") -> None:
         store.write_version(df, os.path.join(warehouse, name), fmt)
 
-    sleep = responses.load_sleep(landed)
-    put("sleep_records", sleep.repartitionByRange("subject_id", "day"))
-    activity = responses.load_activity(landed)
-    put("activity_records", activity.repartitionByRange("subject_id", "day"))
-    put("weather_observations", responses.load_weather(landed))
-    put("commits", responses.landed_push_commits(landed))
+    put("sleep_records", responses.load_sleep(loaded("sleep")).repartition("subject_id", "day"))
+    put("activity_records",
+        responses.load_activity(loaded("daily_activity")).repartition("subject_id", "day"))
+    put("weather_observations", responses.load_weather(loaded("weather")))
+    put("commits", responses.landed_push_commits(loaded("repo_events")))
     status = responses.load_status(landed)
     put("archive", responses.loaded_bodies(landed), fmt="json")
     audit = status.select("response_id", "subject_id", "feed", "status", "record_count",
@@ -188,15 +197,16 @@ def nightly_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply landed sleep loads month by month (in fetch order) as merges by record id.
+    """Merge the sleep loads that landed since the last run into the stored table.
 
-    The result equals one full rebuild from all loads.
+    The table is kept from run to run.  Only new responses are parsed; they are
+    applied month by month (in fetch order) as merges by record id.  The result
+    equals one full rebuild from all loads.
     """
-    from tidewell.operators import incremental
     prepare(spark)
-    loads = incremental.typed_loads(responses.load_sleep(Raw(spark, data_dir).responses()))
-    table, _ = incremental.apply_loads_by_month(spark, loads,
-                                                run_dir(spark, "incremental_refresh"))
-    if not store.exists(spark, table):
-        return incremental.latest_per_id(loads).select(*incremental.TABLE_COLUMNS)
-    return incremental.read_table(spark, table)
+    root = _warehouse(spark, "incremental_refresh", data_dir)
+    landed = Raw(spark, data_dir).responses().where(F.col("feed") == "sleep")
+    new, new_ids = incremental.new_responses(spark, landed, root)
+    incremental.apply_loads_by_month(spark, incremental.typed_loads(responses.load_sleep(new)), root)
+    incremental.mark_applied(new_ids, root)
+    return incremental.read_table(spark, root)

@@ -299,6 +299,35 @@ def test_last_n_state_survives_restart(spark, sf_small):
     assert spark_rows(got) == spark_rows(ops.last_n_per_device(log))
 
 
+def test_each_task_sends_at_most_n_rows_of_a_device():
+    import pyarrow as pa
+    # Ids above 2**53, which floating point numbers cannot tell apart.
+    ids = [(1 << 60) + i for i in range(1000)]
+    rows = pa.table({"device_id": [None if i % 7 == 0 else f"d{i % 3 // 2}" for i in range(1000)],
+                     "id": ids})
+    kept = pa.Table.from_batches(
+        summaries.latest_of_each_device(5, least=40)(iter(rows.to_batches(max_chunksize=30))))
+    expected = {}
+    for row in rows.to_pylist():
+        expected.setdefault(row["device_id"], []).append(row["id"])
+    got = {}
+    for row in kept.to_pylist():
+        got.setdefault(row["device_id"], []).append(row["id"])
+    assert {d: sorted(v) for d, v in got.items()} == {d: sorted(v)[-5:] for d, v in expected.items()}
+    assert list(summaries.latest_of_each_device(5)(iter([]))) == []
+
+
+def test_backlog_is_drained_in_bounded_batches(spark):
+    folder = _write_topic(spark, tempfile.mkdtemp(prefix="topic-"), FIXTURE_MESSAGES, 4)
+    paths = ingest.IngestPaths(tempfile.mkdtemp(prefix="ingest-"))
+    source = ingest.read_files(spark, os.path.join(folder, "*"), HEART_RATE_MESSAGES,
+                               max_bytes_per_trigger=1)
+    ingest.start_ingest(source, paths).awaitTermination()
+    batches = spark.read.parquet(paths.messages).select("batch_id").distinct().count()
+    assert batches == 4
+    assert ingest.read_events(spark, paths).count() == 5
+
+
 def test_ingest_of_an_empty_topic_creates_empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="empty-topic-")
     spark.createDataFrame([], HEART_RATE_MESSAGES).write.parquet(os.path.join(folder, "part-0"))

@@ -21,9 +21,8 @@ from tidewell.sources.tables import HR_EVENT_LOG, table_path
 from tidewell.streaming import decode, ingest, summaries
 
 
-def _topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return ingest.read_topic(prepare(spark), table_path(data_dir, "heart_rate_messages"),
-                             max_files)
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.read_topic(prepare(spark), table_path(data_dir, "heart_rate_messages"))
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +85,12 @@ def heart_rate_ingest_restart(spark: SparkSession, data_dir: str,
     own partition with the same ids.
     """
     paths = ingest.IngestPaths(run_dir(spark, "heart_rate_ingest_restart"))
-    first = ingest.start_ingest(_topic(spark, data_dir, max_files=1), paths,
-                                available_now=False)
+    first = ingest.start_ingest(_topic(spark, data_dir), paths, available_now=False)
     deadline = time.monotonic() + first_run_seconds
     while first.isActive and first.lastProgress is None and time.monotonic() < deadline:
         time.sleep(0.2)
     first.stop()
-    run_ingest(spark, _topic(spark, data_dir, max_files=1), paths)
+    run_ingest(spark, _topic(spark, data_dir), paths)
     return ingest.read_events(spark, paths)
 
 

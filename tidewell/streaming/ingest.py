@@ -30,6 +30,9 @@ from tidewell.sources.tables import HEART_RATE_MESSAGES
 from tidewell.streaming import decode
 
 COMMIT_INTERVAL = "5 seconds"
+# Input of one micro-batch at most (or one file, if that is larger), so that a
+# backlog is drained in steps that each save their progress.
+BATCH_BYTES = 32 << 30
 
 
 @dataclass(frozen=True)
@@ -63,16 +66,20 @@ def read_topic(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return read_files(spark, source, HEART_RATE_MESSAGES, max_files_per_trigger)
 
 
-def read_files(spark: SparkSession, source: str, schema,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+def read_files(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None,
+               max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A stream over the Parquet files of a folder, or over one file of a folder.
 
+    A micro-batch takes ``max_files_per_trigger`` files if given, else files of
+    ``max_bytes_per_trigger`` together.
     ``source`` can be a path or URI of any file system that Spark knows; one that
     doesn't exist raises ``FileNotFoundError``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if not store.is_folder(spark, source):
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)

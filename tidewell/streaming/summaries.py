@@ -3,8 +3,9 @@
 * Running stats per device: a streaming aggregation (Spark keeps the state in
   its checkpointed state store); count and last non-null bpm by
   (partition, offset) combine map-side, so a busy device is not one hot task.
-* Last-N per device: a stateful operator keeps at most N (id, time, bpm)
-  rows per device in the checkpointed state store and emits the device's
+* Last-N per device: each task first drops all but a device's N latest events,
+  so a busy device is not one hot task; a stateful operator then keeps at most N
+  (id, time, bpm) rows per device in the checkpointed state store and emits the device's
   summary when it receives events; each batch's updates are written to the
   batch's own partition, so a replayed batch rewrites only itself.
 * Cursor refresh: when the newest id passes the stored cursor, summarise the
@@ -14,9 +15,13 @@
 from __future__ import annotations
 
 import decimal
+import heapq
 import os
 from collections import deque
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,24 +88,43 @@ def _round_half_up(value: float, digits: int = 1) -> float:
     return float(decimal.Decimal(repr(value)).quantize(step, rounding=decimal.ROUND_HALF_UP))
 
 
+def latest_of_each_device(n: int, least: int = 50_000):
+    """A function over a task's Arrow batches that keeps the n highest ids of each device.
+
+    Rows are held until they are at least ``least`` and twice those kept before,
+    then cut down, so each row is sorted a few times at most.
+    """
+    def cut(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).sort_by([("id", "descending")])
+        place = rows.select(["device_id"]).to_pandas().groupby("device_id", dropna=False).cumcount()
+        return rows.filter(pa.array(place < n)).to_batches()
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, limit = [], 0, least
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= limit:
+                held = cut(held)
+                size = sum(b.num_rows for b in held)
+                limit = max(least, 2 * size)
+        if held:
+            yield from cut(held)
+
+    return keep
+
+
 def _last_n_state_function(n: int):
     """Per device: merge new events into at most n kept rows and summarise them."""
+    def numbers(column: pd.Series) -> list[int | None]:
+        return [None if pd.isna(v) else int(v) for v in column.tolist()]
+
     def update(key, batches, state):
-        import pandas as pd
-        if state.exists:
-            ids, ts, bpm = state.get
-            rows = pd.DataFrame({"id": list(ids), "ts": list(ts), "bpm": list(bpm)})
-        else:
-            rows = pd.DataFrame({"id": [], "ts": [], "bpm": []})
-        # Fold the device's new rows in one Arrow batch at a time, keeping only
-        # the n highest ids, so memory stays at n rows plus one batch even for a
-        # device that sends a large share of the stream.
+        rows = list(zip(*state.get)) if state.exists else []
         for batch in batches:
-            rows = pd.concat([rows, batch[["id", "ts", "bpm"]]], ignore_index=True)
-            rows = rows.nlargest(n, "id", keep="first")
-        ids = [int(v) for v in rows["id"]]
-        ts = [None if pd.isna(v) else int(v) for v in rows["ts"]]
-        bpm = [None if pd.isna(v) else int(v) for v in rows["bpm"]]
+            rows += zip(*(numbers(batch[c]) for c in ("id", "ts", "bpm")))
+            rows = heapq.nlargest(n, rows, key=lambda row: row[0])
+        ids, ts, bpm = map(list, zip(*rows))
         state.update((ids, ts, bpm))
         known_bpm = [v for v in bpm if v is not None]
         known_ts = [v for v in ts if v is not None]
@@ -120,13 +144,13 @@ def _last_n_state_function(n: int):
 def last_n_updates(log_stream: DataFrame, n: int = event_ops.LAST_N) -> DataFrame:
     """Per-device summary rows, emitted for the devices that received events in a batch.
 
-    The state per device is at most n (id, time, bpm) triples kept in Spark's
-    checkpointed state store; a busy device costs its own batch slice plus n
-    rows, never its whole history.
+    At most n rows of a device leave each task, and its state is at most n
+    (id, time, bpm) triples in Spark's checkpointed state store.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     events = log_stream.select("device_id", "id", F.unix_micros("timestamp").alias("ts"), "bpm")
-    return events.groupBy("device_id").applyInPandasWithState(
+    latest = events.mapInArrow(latest_of_each_device(n), events.schema)
+    return latest.groupBy("device_id").applyInPandasWithState(
         _last_n_state_function(n), LAST_N_OUTPUT, LAST_N_STATE, "update",
         GroupStateTimeout.NoTimeout)
 

@@ -29,7 +29,8 @@ def texts():
     parts = ["a", "b", "the", " ", "  ", "\n", "é", "<|endoftext|>", "1", "½", "中", "\xa0",
              "\x85", "\x1c", "'s", "'S", "꟎", "\U0001f600", "́", "\t", "'ll", "aaaa"]
     made = ["".join(draw.choice(parts) for _ in range(draw.randrange(60))) for _ in range(1500)]
-    return [None, "", " ", "a ", "a  ", "a \n ", "a" * 30_000, " " * 3000, *made]
+    return [None, "", " ", "a ", "a  ", "a \n ", "a \xa0 \xa0", "a \xa0 \xa0 \xa0b", "a\n \nb",
+            "a" * 30_000, " " * 3000, *made]
 
 
 def test_counts_and_ids_match_the_library(spark, path, library):

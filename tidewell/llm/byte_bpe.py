@@ -8,6 +8,7 @@ without a normalizer).  The merge loops themselves live in ``token_counts``
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import regex
@@ -29,6 +30,8 @@ NEW_LETTERS = """
 """
 NEW_LETTER = regex.compile("[" + "".join(
     "-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEW_LETTERS.split()) + "]")
+# A space inside a piece: after white space, and before more of it or the end.
+INNER_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 # A code point that no Unicode version gives a category.
 OTHER_MARK = "\u0378"
 NO_RANK = 1 << 62
@@ -130,9 +133,9 @@ class Memory(dict):
 class WordWise:
     """Applies a function of pieces to whole texts, word by word.
 
-    No piece runs on past the character before a space, so a text without runs
-    of white space around its spaces can be cut there, and what each word gives
-    is remembered.  ``total`` joins the results of parts: ``sum`` for counts,
+    Only a space between other white space, or at the end after some, lies inside
+    a piece.  A text without such spaces can be cut at every space, and what each
+    word gives is remembered.  ``total`` joins the results of parts: ``sum`` for counts,
     ``b"".join`` for encoded ids.
     """
 
@@ -145,7 +148,7 @@ class WordWise:
         return self._total(map(self._piece.__getitem__, pieces(text)))
 
     def __call__(self, text: str):
-        if "  " in text or text[-1:] == " " and text[-2:-1].isspace():
+        if INNER_SPACE.search(text):
             return self._split(text)
         first, *words = text.split(" ")
         return self._total([self._split(first), *map(self._word.__getitem__, words)])

@@ -167,6 +167,23 @@ def test_second_refresh_parses_only_the_new_response(spark, sf_tiny, monkeypatch
     assert late not in parsed[0] and parsed[1:] == [{late}, set()]
 
 
+def test_refresh_follows_corrected_and_removed_responses(spark, sf_tiny):
+    import tempfile
+    from tidewell.operators import incremental
+    from tidewell.sources.responses import load_sleep
+    landed = spark.read.parquet(f"{sf_tiny}/api_responses.parquet").where("feed = 'sleep'")
+    ids = sorted(r.response_id for r in load_sleep(landed).select("response_id").distinct().collect())
+    other = landed.where(F.col("response_id") == ids[0]).first().body
+    # Made up for the test: the last response turns out to hold the body of the first.
+    corrected = landed.withColumn("body", F.when(F.col("response_id") == ids[-1], other).otherwise(F.col("body")))
+    data_dir = tempfile.mkdtemp(prefix="landed-")
+    for now in (landed, corrected, corrected.where(F.col("response_id") != ids[-1])):
+        now.write.mode("overwrite").parquet(f"{data_dir}/api_responses.parquet")
+        full = incremental.latest_per_id(incremental.typed_loads(load_sleep(now)))
+        assert (spark_rows(builds.incremental_refresh(spark, data_dir))
+                == spark_rows(full.select(*incremental.TABLE_COLUMNS)))
+
+
 def test_load_reads_the_responses_once(spark, sf_tiny):
     import tempfile
     seen = spark.sparkContext.accumulator(0)

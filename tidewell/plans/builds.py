@@ -200,13 +200,14 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sleep loads that landed since the last run into the stored table.
 
     The table is kept from run to run.  Only new responses are parsed; they are
-    applied month by month (in fetch order) as merges by record id.  The result
+    applied month by month (in fetch order) as merges by record id.  If applied
+    responses have changed or are gone, the table is built anew.  The result
     equals one full rebuild from all loads.
     """
     prepare(spark)
     root = _warehouse(spark, "incremental_refresh", data_dir)
     landed = Raw(spark, data_dir).responses().where(F.col("feed") == "sleep")
-    new, new_ids = incremental.new_responses(spark, landed, root)
-    incremental.apply_loads_by_month(spark, incremental.typed_loads(responses.load_sleep(new)), root)
-    incremental.mark_applied(new_ids, root)
-    return incremental.read_table(spark, root)
+    build, new, new_keys = incremental.new_responses(spark, landed, root)
+    incremental.apply_loads_by_month(spark, incremental.typed_loads(responses.load_sleep(new)), build)
+    incremental.mark_applied(new_keys, build)
+    return incremental.read_table(spark, build)

@@ -48,6 +48,13 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in (0, 20) for i in range(1, 6)]
 
 
+def test_only_vectors_of_odd_length_are_left_out(spark):
+    rows = [(100, [0.0]), (101, [1.0]), (102, []), *((i, [1.0, float(i)]) for i in range(8)), (103, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = neighbours.nearest(table, near=7).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in range(8) for b in range(8) if a != b}
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert neighbours.nearest(spark.createDataFrame([], schema)).count() == 0

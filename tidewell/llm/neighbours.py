@@ -30,14 +30,13 @@ VISITS = 96
 CHUNK = 8192
 
 
-def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unit_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Original vectors in double precision, and which rows hold a usable one.
 
     Null vectors, zero vectors and those with null or non-finite components are
-    not usable; neither are vectors of another length than the first usable one.
+    not usable; neither are vectors of another length than ``size``.
     """
     rows = column.to_pylist()
-    size = next((len(r) for r in rows if r), 0)
     vectors = np.full((len(rows), size), np.nan)
     for i, row in enumerate(rows):
         if row is not None and len(row) == size:
@@ -140,26 +139,30 @@ def nearest(vectors: DataFrame, queries: DataFrame | None = None, near: int = 5,
     themselves without it.  Ranks start at 1; equal cosines go by the smaller id.
     The forest is fitted on ``sample`` vectors in hash order, and holds all.
     Queries meet fewer than ``near`` vectors only where the visited leaves hold
-    fewer.  Rows without an id or a usable vector take no part.
+    fewer.  Rows without an id or a usable vector take no part, nor do vectors of
+    another length than most usable ones have.
     """
     def usable(df: DataFrame) -> DataFrame:
-        return pick(df, id=id_col, vector=vector_col).where("id is not null and vector is not null")
+        # NaN counts as greater than infinity.
+        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+        return (pick(df, id=id_col, vector=vector_col).where("id is not null")
+                .where((squares > 0) & (squares < float("inf"))))
 
     rows, asked = usable(vectors), usable(queries if queries is not None else vectors)
+    lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    dimensions = lengths["size"] if lengths else 0
+    rows, asked = (df.where(F.size("vector") == dimensions) for df in (rows, asked))
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
-    found, good = unit_rows(pa.array(list(chosen["vector"]), pa.list_(pa.float64())))
+    found, good = unit_rows(pa.array(list(chosen["vector"]), pa.list_(pa.float64())), dimensions)
     schema = "query_id long, rank int, vec_id long, score double"
     if not good.any():
         return vectors.sparkSession.createDataFrame([], schema)
     units = found[good] / np.sqrt((found[good] ** 2).sum(axis=1, keepdims=True))
-    dimensions = units.shape[1]
     forest = Forest(units, trees, leaf_sample)
 
     def read(batch):
         ids = batch.column(0).to_numpy()
-        found, good = unit_rows(batch.column(1))
-        if found.shape[1] != dimensions:
-            good[:] = False
+        found, good = unit_rows(batch.column(1), dimensions)
         found, ids = found[good], ids[good]
         return ids, found, found / np.sqrt((found ** 2).sum(axis=1, keepdims=True))
 

@@ -60,6 +60,26 @@ def test_learned_patterns_add_spans_and_keep_certain_ones(spark):
     assert all(set(map(tuple, r.certain)) <= set(map(tuple, r.spans)) for r in found.values())
 
 
+def test_ip_like_candidates():
+    for text, found in {"at 2001:db8::1.": "2001:db8::1", "ip:fe80::": "fe80::", "(::1)": "::1", "dead::beef": "dead::beef",
+                        "on 10.0.0.256 ": "10.0.0.256", "1:2:3:4:5:6:7:8: x": "1:2:3:4:5:6:7:8"}.items():
+        assert [text[a:b] for k, a, b in pd_.candidate_spans(text, pd_.certain_spans(text)) if k == 1] == [found]
+    assert pd_.candidate_spans("a: b :: c ::: std::move", []) == []
+
+
+def test_patterns_of_ip_addresses_and_long_chains_add_spans(spark):
+    texts = [f"server address 10.0.0.{i} ok" for i in range(9)] + ["server address 2001:db8::1 ok"]
+    # Each lead shares its numbers with the one before; only the first comes before certain ones.
+    leads = ["please call", "kindly dial", "maybe ring", "simply phone"]
+    texts += [f"{leads[0]} +1 (555) 555-01{i:02d} ok" for i in range(90)]
+    for k, lead in enumerate(leads):
+        texts += [f"{lead} 555-0{k}0{j} ok" for j in range(3)]
+        texts += [f"{lead} 555-0{k - 1}0{j} ok" for j in range(3) for _ in range(30) if k]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.text for r in pd_.mask_personal_data(docs).collect()}
+    assert masked == {"server address [ip] ok", *(f"{lead} [phone] ok" for lead in leads)}
+
+
 def test_mask(spark):
     docs = spark.createDataFrame([(1, "é me@x.example, 10.0.0.1"), (2, None), (3, "clean")],
                                  "doc_id long, text string")

@@ -6,7 +6,7 @@ strings that no fixed form accepts are candidates; patterns and instances form a
 graph, scored in turns: a pattern is as good as the instances it leads to, out
 of all the places where its words occur in the corpus, and a candidate is as
 good as its best pattern.  Accepted candidates support further patterns in the
-next turn.
+next turn, until the scores settle.
 """
 
 from __future__ import annotations
@@ -34,10 +34,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 # Identifier-like strings: something@something, and numbers with separators.
 LOOSE = re.compile(r"[^\s@<>\"']{1,64}@[^\s@<>\"']{1,255}|[0-9(](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
+# Groups of hexadecimal digits between colons, as in IPv6 addresses, and other dotted numbers.
+IP_LIKE = re.compile(r"(?<![\w.])(?:(?=:*[0-9A-Fa-f])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?:(?<=[0-9A-Fa-f])|(?<=::))"
+                     r"|[0-9]{1,5}(?:\.[0-9]{1,5}){2,7})(?!\w|:[0-9A-Fa-f:]|\.[0-9])")
 
 MIN_INSTANCES = 3
 MIN_CONFIDENCE = 0.6
-TURNS = 3
+# Scoring ends when a turn adds no more than this to all confidences together.
+SETTLED = 1e-4
 
 
 def passes_luhn(digits: str) -> bool:
@@ -81,22 +85,26 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidate_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifier-like strings apart from the certain ones, by the kind they look like."""
-    if "@" not in text and re.search("[0-9]", text) is None:
+    """Identifier-like strings apart from the certain ones, by the kinds they look like."""
+    if "@" not in text and text.count(":") < 2 and re.search("[0-9]", text) is None:
         return []
     taken = sorted((a, b) for _, a, b in certain)
-    spans, i = [], 0
-    for match in LOOSE.finditer(text):
-        start, end = match.span()
-        while i < len(taken) and taken[i][1] <= start:
-            i += 1
-        if i < len(taken) and taken[i][0] < end:
-            continue
-        if "@" in match.group():
-            kind = 0
-        else:
-            kind = 2 if len(NOT_DIGITS.sub("", match.group())) >= 13 else 3
-        spans.append((kind, start, end))
+    spans = []
+    for form in (LOOSE, IP_LIKE):
+        i = 0
+        for match in form.finditer(text):
+            start, end = match.span()
+            while i < len(taken) and taken[i][1] <= start:
+                i += 1
+            if i < len(taken) and taken[i][0] < end:
+                continue
+            if form is IP_LIKE:
+                kind = 1
+            elif "@" in match.group():
+                kind = 0
+            else:
+                kind = 2 if len(NOT_DIGITS.sub("", match.group())) >= 13 else 3
+            spans.append((kind, start, end))
     return spans
 
 
@@ -139,8 +147,7 @@ def _occurrences(source: DataFrame) -> DataFrame:
                      f"found array<struct<{span}, seed: boolean, value: string, pattern: long>>", per_batch)
 
 
-def _accepted(found: DataFrame, source: DataFrame, min_instances: int, min_confidence: float,
-              turns: int) -> DataFrame:
+def _accepted(found: DataFrame, source: DataFrame, min_instances: int, min_confidence: float) -> DataFrame:
     """``kind, pattern`` of the patterns that lead to identifiers with enough confidence."""
     edges = found.where("pattern <> 0").select("kind", "pattern", "value", "seed")
     supported = (edges.groupBy("kind", "pattern").agg(F.count("*").alias("n"))
@@ -148,8 +155,8 @@ def _accepted(found: DataFrame, source: DataFrame, min_instances: int, min_confi
     edges = written(edges.join(supported, ["kind", "pattern"], "left_semi"), "personal-data-edges")
     hashes = edges.select(F.col("pattern").alias("hash")).distinct()
     everywhere = written(shingle_counts(source, [2], shingle_bitmap(hashes)), "personal-data-patterns")
-    scores = None
-    for _ in range(turns):
+    scores, total = None, 0.0
+    while True:
         if scores is None:
             trusted = edges.where("seed").withColumn("weight", F.lit(1.0))
         else:
@@ -166,12 +173,15 @@ def _accepted(found: DataFrame, source: DataFrame, min_instances: int, min_confi
                   .where(F.col("confidence") >= min_confidence)
                   .select("kind", "pattern", "confidence"))
         scores = written(scores, "personal-data-scores")
-    return scores.select("kind", "pattern")
+        # Trust only grows from turn to turn, so the total rises to a limit.
+        before, total = total, scores.agg(F.sum("confidence")).first()[0] or 0.0
+        if total - before <= SETTLED:
+            return scores.select("kind", "pattern")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       min_instances: int = MIN_INSTANCES, min_confidence: float = MIN_CONFIDENCE,
-                       turns: int = TURNS) -> DataFrame:
+                       min_instances: int = MIN_INSTANCES,
+                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Personal data in each whole text: ``row, doc_id, certain, spans``.
 
     Both are arrays of ``(kind, start, end)``, in the order of KINDS and then of
@@ -186,7 +196,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned = written(_occurrences(source).withColumn("row", F.monotonically_increasing_id()),
                       "personal-data")
     found = scanned.select("row", F.explode("found").alias("f")).select("row", "f.*")
-    patterns = _accepted(found, source, min_instances, min_confidence, turns)
+    patterns = _accepted(found, source, min_instances, min_confidence)
     added = (found.where("not seed").join(patterns, ["kind", "pattern"], "left_semi")
              .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added")))
     return (scanned.select("row", "doc_id", F.col("spans").alias("certain"))

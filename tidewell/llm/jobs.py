@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tidewell.llm import (
     bpe_codec,
     decontaminate,
+    divergence,
     language,
     neighbours,
     personal_data,
     quality,
     repeats,
+    secrets,
     simhash,
     token_counts,
     urls,
+    whitening,
 )
 from tidewell.session import prepare
 
@@ -120,3 +123,35 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of the ids and of the text."""
     return bpe_codec.round_trip(table(spark, data_dir, "documents"), vocabulary_path())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four whitened directions.
+
+    The exact deviation is NULL where a long can't hold it.
+    """
+    return (whitening.whiten(table(spark, data_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those of fixed form, and all spans."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, secrets.KINDS))
+    random_kind = secrets.KINDS.index("entropy")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != random_kind)
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(secrets.KINDS)],
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use is from other sources' and from its language's."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))

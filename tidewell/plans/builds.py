@@ -15,16 +15,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.rows import spread
 from tidewell.operators import incremental, marts, staging
 from tidewell.plans.common import Raw
 from tidewell.session import prepare, run_dir, shared_dir
-from tidewell.sources import responses, store
+from tidewell.sources import landing, responses, store
 from tidewell.sources.tables import SLEEP_RECORDS, empty_table
 
 
 def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for one job's tables over one data folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """A stable folder for one job's tables over one data folder (a path or a URI)."""
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), job, key)
 
 
@@ -199,15 +201,15 @@ def nightly_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sleep loads that landed since the last run into the stored table.
 
-    The table is kept from run to run.  Only new responses are parsed; they are
-    applied month by month (in fetch order) as merges by record id.  If applied
+    The table is kept from run to run.  Only new or changed files are opened, and only
+    new responses are parsed; they are applied month by month (in fetch order) as
+    merges by record id.  If applied
     responses have changed or are gone, the table is built anew.  The result
     equals one full rebuild from all loads.
     """
-    prepare(spark)
     root = _warehouse(spark, "incremental_refresh", data_dir)
-    landed = Raw(spark, data_dir).responses().where(F.col("feed") == "sleep")
-    build, new, new_keys = incremental.new_responses(spark, landed, root)
-    incremental.apply_loads_by_month(spark, incremental.typed_loads(responses.load_sleep(new)), build)
-    incremental.mark_applied(new_keys, build)
-    return incremental.read_table(spark, build)
+    new = landing.new_responses(Raw(spark, data_dir).table("api_responses"), root, ("sleep",))
+    loads = responses.load_sleep(spread(new.responses))
+    incremental.apply_loads_by_month(spark, incremental.typed_loads(loads), new.build)
+    new.mark_applied()
+    return incremental.read_table(spark, new.build)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.rows import spread
-from tidewell.operators import incremental, marts, staging
+from tidewell.operators import incremental, mart_refresh, marts, staging
 from tidewell.plans.common import Raw
 from tidewell.session import prepare, run_dir, shared_dir
 from tidewell.sources import landing, responses, store
@@ -169,9 +169,7 @@ def load_responses(spark: SparkSession, landed: DataFrame, warehouse: str) -> Da
     contribute nothing to any raw table.  Raw records are partitioned by subject
     and day, so that no task holds a busy subject whole.
     """
-    loads_as = F.when(responses.loadable(), F.col("feed")).otherwise("none")
-    landed = store.replace(responses.parsed(landed).withColumn("loads_as", loads_as),
-                           os.path.join(warehouse, "parsed"), partition_by=("loads_as",))
+    landed = responses.stored_parsed(landed, os.path.join(warehouse, "parsed"))
 
     def loaded(feed: str) -> DataFrame:
         return landed.where(F.col("loads_as") == feed)
@@ -213,3 +211,19 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.apply_loads_by_month(spark, incremental.typed_loads(loads), new.build)
     new.mark_applied()
     return incremental.read_table(spark, new.build)
+
+
+def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored marts up to date with the responses that landed since the last run.
+
+    Only new or changed files are opened and only new responses are parsed.  Tables and
+    marts are rewritten for the days and weeks that these touch; the result equals one
+    full rebuild from all responses.  Returns the daily mart; the weekly one is stored
+    beside it.
+    """
+    root = _warehouse(spark, "incremental_marts", data_dir)
+    new = landing.new_responses(Raw(spark, data_dir).table("api_responses"), root, mart_refresh.FEEDS)
+    stored = mart_refresh.StoredMarts(spark, new.build)
+    stored.apply(spread(new.responses))
+    new.mark_applied()
+    return stored.daily.read()

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from tidewell.plans.wellness_sql import LONGEST_CTE, STG_SLEEP_CTE, _dbl
+from tidewell.plans.wellness_sql import (
+    _TS,
+    DAILY_WELLNESS_CTE,
+    LATEST_WEATHER_CTE,
+    LONGEST_CTE,
+    STG_SLEEP_CTE,
+    STG_WEATHER_CTE,
+    _dbl,
+)
 from tidewell.sources.responses import ACTIVITY_FIELDS, SLEEP_FIELDS
 
 EMPTY_FEED_MARTS_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE}
@@ -111,3 +119,40 @@ SELECT id, subject_id, day, total_sleep_duration, rem_sleep_duration, deep_sleep
 FROM (SELECT *, row_number() OVER (PARTITION BY id
         ORDER BY fetched_at DESC, response_id DESC, position DESC) AS rn FROM typed)
 WHERE rn = 1"""
+
+# The daily mart over the latest row of every landed record.
+_DOUBLES = ("CASE WHEN json_type(body, '$.{0}.{1}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            "THEN CAST(json_extract_string(body, '$.{0}.{1}') AS DOUBLE) END")
+
+
+def _struct(name: str, fields: tuple[str, ...]) -> str:
+    members = ", ".join(f"'{f}': {_DOUBLES.format(name, f)}" for f in fields)
+    return f"CASE WHEN json_type(body, '$.{name}') = 'OBJECT' THEN {{{members}}} END AS {name}"
+
+
+INCREMENTAL_MARTS_REFRESH_SQL = f"""WITH latest_sleep AS ({INCREMENTAL_REFRESH_SQL}),
+stg_sleep AS (SELECT * FROM latest_sleep WHERE day IS NOT NULL),
+{_LOADABLE},
+weather_observations AS (
+  SELECT subject_id, fetched_at, TRY_CAST(json_extract_string(body, '$.dt') AS BIGINT) AS dt,
+    {_struct('main', ('temp', 'feels_like', 'humidity', 'pressure'))},
+    {_struct('wind', ('speed',))}, {_struct('clouds', ('all',))},
+    list_transform(CAST(json_extract(body, '$.weather[*]') AS JSON[]),
+      lambda w: {{'main': json_extract_string(w, '$.main'),
+                 'description': json_extract_string(w, '$.description')}}) AS weather
+  FROM responses WHERE ok AND feed = 'weather'),
+{STG_WEATHER_CTE}, {LONGEST_CTE}, {LATEST_WEATHER_CTE},
+loaded_events AS ({LOAD_REPO_EVENTS_SQL}),
+latest_events AS (
+  SELECT * FROM (
+    SELECT e.*, row_number() OVER (PARTITION BY event_id
+      ORDER BY r.fetched_at DESC, response_id DESC, position DESC) AS rn
+    FROM loaded_events e JOIN api_responses r USING (response_id) WHERE event_id IS NOT NULL)
+  WHERE rn = 1 AND type = 'PushEvent'),
+commit_counts AS (
+  SELECT subject_id, CAST(sum(coalesce(commit_count, 0)) AS BIGINT) AS commit_count,
+    CASE WHEN regexp_matches(created_at, {_TS})
+         THEN TRY_CAST(regexp_extract(created_at, {_TS}, 1) AS DATE) END AS day
+  FROM latest_events GROUP BY ALL),
+{DAILY_WELLNESS_CTE}
+SELECT * FROM daily_wellness"""

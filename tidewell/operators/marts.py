@@ -157,3 +157,22 @@ def daily_wellness_activity(daily: DataFrame, stg_activity: DataFrame,
     activity = first_activity_per_day(stg_activity, keys).select(
         *keys, "day", "activity_score", "steps", "active_calories")
     return daily.join(activity, [*keys, "day"], "left")
+
+
+def with_heart_rate(daily: DataFrame, subjects: DataFrame, events: DataFrame) -> DataFrame:
+    """The daily mart plus each person's heart rate on that UTC day, from their ring.
+
+    Events are counted by device and day before they meet any person, so a device that
+    sends a large share of them, or that many people share, stays small in the join.
+    """
+    readings = (events.where(F.col("bpm").isNotNull() & F.col("timestamp").isNotNull())
+                .groupBy("device_id", F.to_date("timestamp").alias("day"))
+                .agg(F.count(F.lit(1)).alias("readings"), F.sum("bpm").alias("total"),
+                     F.min("bpm").alias("min_bpm"), F.max("bpm").alias("max_bpm")))
+    worn = subjects.select("subject_id", "device_id").distinct()
+    by_subject = (worn.join(readings, "device_id").groupBy("subject_id", "day")
+                  .agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"),
+                       F.min("min_bpm").alias("min_bpm"), F.max("max_bpm").alias("max_bpm")))
+    return daily.join(by_subject, ["subject_id", "day"], "left").select(
+        *daily.columns, F.coalesce("readings", F.lit(0).cast("bigint")).alias("readings"),
+        (F.col("total") / F.col("readings")).alias("avg_bpm"), "min_bpm", "max_bpm")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators import analytics, reports
+from tidewell.operators import analytics, drivers, reports
 from tidewell.plans.common import Raw
 from tidewell.sources import responses
 
@@ -126,3 +126,14 @@ def sleep_debt(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_sleep_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean main-sleep hours and efficiency per subject and weekday."""
     return reports.weekday_sleep_pattern(Raw(spark, data_dir).longest_sleep())
+
+
+def sleep_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How weather, coding and steps each go with a person's sleep score, the others held equal."""
+    return drivers.within_subject_regression(Raw(spark, data_dir).daily_wellness_activity())
+
+
+def work_recovery_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's coding streaks and the rest after them, with sleep in both."""
+    raw = Raw(spark, data_dir)
+    return drivers.work_recovery_cycles(raw.commit_counts(), raw.daily_wellness())

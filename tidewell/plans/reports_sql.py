@@ -226,3 +226,20 @@ WEEKDAY_SLEEP_PATTERN_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE}
 SELECT subject_id, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS nights,
   avg(total_sleep_duration) / 3600.0 AS mean_hours, avg(efficiency) AS mean_efficiency
 FROM longest GROUP BY ALL"""
+
+# Consecutive days have the same distance from their place among a subject's working days.
+WORK_RECOVERY_CYCLES_SQL = f"""WITH {DAILY_CHAIN},
+streaks AS (
+  SELECT subject_id, min(day) AS work_start, max(day) AS work_end, count(*) AS work_days,
+    CAST(sum(commit_count) AS BIGINT) AS commits
+  FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY day) AS INTEGER) AS run
+        FROM commit_counts WHERE day IS NOT NULL)
+  GROUP BY subject_id, run),
+cycles AS (SELECT *, lead(work_start) OVER (PARTITION BY subject_id ORDER BY work_start) AS following FROM streaks)
+SELECT subject_id, work_start, work_end, work_days, commits,
+  CAST(following - work_end - 1 AS BIGINT) AS rest_days,
+  (SELECT avg(sleep_score) FROM daily_wellness d WHERE d.subject_id = c.subject_id
+     AND d.day BETWEEN work_start AND work_end) AS work_sleep_score,
+  (SELECT avg(sleep_score) FROM daily_wellness d WHERE d.subject_id = c.subject_id
+     AND d.day > work_end AND d.day < following) AS rest_sleep_score
+FROM cycles c"""

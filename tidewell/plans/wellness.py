@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.operators import staging
+from tidewell.operators import marts, staging
 from tidewell.plans.common import Raw
 
 DEFAULT_TRAILING_END = dt.date(2025, 11, 30)
@@ -75,3 +75,9 @@ def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_wellness_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily wellness mart extended with activity score, steps and calories."""
     return Raw(spark, data_dir).daily_wellness_activity()
+
+
+def wellness_with_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily wellness mart with the heart rate that each person's ring sent on that day."""
+    raw = Raw(spark, data_dir)
+    return marts.with_heart_rate(raw.daily_wellness(), raw.table("subjects"), raw.table("hr_event_log"))

@@ -152,3 +152,12 @@ DAILY_WELLNESS_ACTIVITY_CTE = """daily_wellness_activity AS (
 DAILY_WELLNESS_ACTIVITY_SQL = (f"WITH {DAILY_CHAIN}, {STG_ACTIVITY_CTE}, "
                                f"{DAILY_WELLNESS_ACTIVITY_CTE} "
                                "SELECT * FROM daily_wellness_activity")
+
+WELLNESS_WITH_HEART_RATE_SQL = f"""WITH {DAILY_CHAIN},
+heart AS (
+  SELECT s.subject_id, CAST(timezone('UTC', e."timestamp") AS DATE) AS day, count(*) AS readings,
+    avg(bpm) AS avg_bpm, min(bpm) AS min_bpm, max(bpm) AS max_bpm
+  FROM (SELECT DISTINCT subject_id, device_id FROM subjects) s JOIN hr_event_log e USING (device_id)
+  WHERE bpm IS NOT NULL AND e."timestamp" IS NOT NULL GROUP BY ALL)
+SELECT d.*, coalesce(readings, 0) AS readings, avg_bpm, min_bpm, max_bpm
+FROM daily_wellness d LEFT JOIN heart h ON h.subject_id = d.subject_id AND h.day = d.day"""

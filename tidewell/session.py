@@ -8,13 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC days, runtime re-planning of shuffles and
-# skewed joins, and no web UI.
+# Settings every job relies on: UTC days, runtime re-planning of shuffles and skewed
+# joins, and JSON objects that repeat a name (the last value counts).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

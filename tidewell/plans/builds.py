@@ -23,7 +23,7 @@ from tidewell.sources import landing, responses, store
 from tidewell.sources.tables import SLEEP_RECORDS, empty_table
 
 
-def _warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
+def warehouse_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for one job's tables over one data folder (a path or a URI)."""
     place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     key = hashlib.sha1(place.encode()).hexdigest()[:16]
@@ -64,7 +64,7 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str,
 def wellness_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write staged tables and marts; return the written weekly mart."""
     prepare(spark)
-    return build_marts(spark, data_dir, _warehouse(spark, "wellness_marts", data_dir))[
+    return build_marts(spark, data_dir, warehouse_dir(spark, "wellness_marts", data_dir))[
         "weekly_summary"]
 
 
@@ -72,7 +72,7 @@ def scan_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly mart when it exists and has rows, else computed from raw."""
     prepare(spark)
     stored = store.read_current(spark, os.path.join(
-        _warehouse(spark, "wellness_marts", data_dir), "weekly_summary"))
+        warehouse_dir(spark, "wellness_marts", data_dir), "weekly_summary"))
     return serve_or_compute(stored, lambda: Raw(spark, data_dir).weekly_summary())
 
 
@@ -129,7 +129,7 @@ def empty_feed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive raw sleep records as JSON lines and read the archive back."""
     raw = Raw(spark, data_dir)
-    target = os.path.join(_warehouse(spark, "archive", data_dir), "sleep_records")
+    target = os.path.join(warehouse_dir(spark, "archive", data_dir), "sleep_records")
     return store.replace(raw.table("sleep_records"), target, fmt="json", schema=SLEEP_RECORDS)
 
 
@@ -205,7 +205,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     responses have changed or are gone, the table is built anew.  The result
     equals one full rebuild from all loads.
     """
-    root = _warehouse(spark, "incremental_refresh", data_dir)
+    root = warehouse_dir(spark, "incremental_refresh", data_dir)
     new = landing.new_responses(Raw(spark, data_dir).table("api_responses"), root, ("sleep",))
     loads = responses.load_sleep(spread(new.responses))
     incremental.apply_loads_by_month(spark, incremental.typed_loads(loads), new.build)
@@ -221,7 +221,7 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     full rebuild from all responses.  Returns the daily mart; the weekly one is stored
     beside it.
     """
-    root = _warehouse(spark, "incremental_marts", data_dir)
+    root = warehouse_dir(spark, "incremental_marts", data_dir)
     new = landing.new_responses(Raw(spark, data_dir).table("api_responses"), root, mart_refresh.FEEDS)
     stored = mart_refresh.StoredMarts(spark, new.build)
     stored.apply(spread(new.responses))

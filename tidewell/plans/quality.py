@@ -87,7 +87,7 @@ STAGED_FROM = {
 }
 
 
-def _suite_relations(raw: Raw) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+def suite_relations(raw: Raw) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
     """Each suite's relation, and the columns whose field its stored table lacks.
 
     A table that does not exist counts as one without rows, so that its suite is
@@ -105,23 +105,23 @@ def _suite_relations(raw: Raw) -> tuple[dict[str, DataFrame], dict[str, list[str
 
 def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required columns that the stored table behind each suite's relation lacks."""
-    relations, absent = _suite_relations(Raw(spark, data_dir))
+    relations, absent = suite_relations(Raw(spark, data_dir))
     return quality.expect_columns(relations, absent=absent)
 
 
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier columns without NULLs, per suite."""
-    return quality.expect_not_null(_suite_relations(Raw(spark, data_dir))[0])
+    return quality.expect_not_null(suite_relations(Raw(spark, data_dir))[0])
 
 
 def expect_between_mostly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible-range expectations, per suite and column."""
-    return quality.expect_between_mostly(_suite_relations(Raw(spark, data_dir))[0])
+    return quality.expect_between_mostly(suite_relations(Raw(spark, data_dir))[0])
 
 
 def validate(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Verdicts per suite and the overall one, stored as ``suites`` and ``overall``."""
-    relations, absent = _suite_relations(Raw(spark, data_dir))
+    relations, absent = suite_relations(Raw(spark, data_dir))
     suites = store.replace(quality.suite_verdicts(relations, absent=absent),
                            os.path.join(out_dir, "suites"))
     overall = store.replace(quality.overall_verdict(suites), os.path.join(out_dir, "overall"))

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# What reading a table can raise; some of Spark's own exceptions arrive unconverted.
+READ_ERRORS = (PySparkException, Py4JError)
+
 SUBJECTS = T.StructType([
     T.StructField("subject_id", T.LongType()),
     T.StructField("handle", T.StringType()),
@@ -185,11 +189,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored_fields(spark: SparkSession, data_dir: str, name: str) -> set[str] | None:
     """Fields that the files of raw table ``name`` hold, nested ones as ``main.temp``.
 
-    None when the table does not exist or has no Parquet file.
+    None when the table does not exist, has no Parquet file or can't be read.
     """
     try:
         schema = spark.read.parquet(table_path(data_dir, name)).schema
-    except AnalysisException:
+    except READ_ERRORS:
         return None
 
     def names(struct: T.StructType, lead: str = "") -> set[str]:

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.rows import spread
+from tidewell.plans.builds import warehouse_dir
 from tidewell.session import prepare, run_dir
 from tidewell.sources import store
 from tidewell.sources.tables import HR_EVENT_LOG, table_path
-from tidewell.streaming import decode, ingest, summaries
+from tidewell.streaming import chain, decode, ingest, summaries
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +136,11 @@ def stream_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries.publish(summaries.to_messages(log), os.path.join(out, "messages"))
     return store.read_current(spark, os.path.join(out, "messages")).select(
         "id", "key", F.col("value").cast("string").alias("value"))
+
+
+def heart_rate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring new messages of the topic to the event table and into each partition's summary.
+
+    Every run resumes where the last one over the same folder stopped.
+    """
+    return chain.run(_topic(spark, data_dir), warehouse_dir(spark, "heart_rate_chain", data_dir))

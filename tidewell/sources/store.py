@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it; one that exists stays as it is."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it doesn't exist."""
     fs, hpath, _ = _fs(spark, path)

@@ -11,8 +11,8 @@ lower ones the message's place in it, which rises with the offset inside a
 topic partition.  A cursor over ids therefore never misses a later event.  No
 state is shared between batches, so a batch replayed after a restart (same batch
 id and offsets, as Structured Streaming guarantees from its offset log) always
-produces the same ids.  Each batch writes into its own ``batch_id=N`` partition,
-which a replay replaces.
+produces the same ids.  Batches are stored once and merged as they grow many
+(:mod:`tidewell.sources.batches`).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.rows import spread
 from tidewell.sources import store
+from tidewell.sources.batches import BatchTable
 from tidewell.sources.tables import HEART_RATE_MESSAGES
 from tidewell.streaming import decode
 
@@ -42,7 +43,7 @@ class IngestPaths:
 
     @property
     def messages(self) -> str:
-        """Typed messages: events under ``accepted=true``, rejects under ``accepted=false``."""
+        """Typed messages: events under ``accepted=true``, all others under ``accepted=false``."""
         return os.path.join(self.root, "messages")
 
     @property
@@ -110,26 +111,17 @@ def with_ids(messages: DataFrame, batch_id: int) -> DataFrame:
             .withColumn("id", F.lit(batch_id << PLACE_BITS).cast("bigint") + checked + 1).drop("_before"))
 
 
-def write_batch(messages: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    """Type one micro-batch and write its events and rejects idempotently.
+def write_batch(messages: DataFrame, batch_id: int, table: BatchTable) -> None:
+    """Type one micro-batch and store its events, rejects and tombstones.
 
-    The batch is decoded once, in a single write: accepted and rejected
-    messages land in the ``accepted=true`` and ``accepted=false`` partitions
-    of the batch's own ``batch_id`` partition.
+    The batch is decoded once, in a single write.
     """
-    typed = decode.typed_messages(spread(with_ids(messages, batch_id)))
-    rows = typed.select(
+    typed = decode.with_typed_fields(decode.with_decoded(spread(with_ids(messages, batch_id))))
+    table.append(typed.select(
         "partition", "offset", "id", F.col("timestamp_typed").alias("timestamp"),
         "event_type", "bpm", "device_id", F.current_timestamp().alias("ingested_at"),
         "reason", F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.col("reason").isNull().alias("accepted"))
-    _overwrite_partition(rows, paths.messages, ("batch_id", "accepted"))
-
-
-def _overwrite_partition(df: DataFrame, path: str, columns: tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df`` (a replayed batch rewrites its own)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+        F.col("reason").isNull().alias("accepted")), batch_id)
 
 
 def start_ingest(messages: DataFrame, paths: IngestPaths, available_now: bool = True,
@@ -139,9 +131,10 @@ def start_ingest(messages: DataFrame, paths: IngestPaths, available_now: bool =
     ``available_now`` drains what is there and stops; otherwise a batch runs
     every ``interval`` (progress is committed at least that often).
     """
-    create_tables(messages.sparkSession, paths)
+    table = message_table(messages.sparkSession, paths)
+    store.make_folder(table.spark, table.root)
     writer = (messages.writeStream
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, paths))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table))
               .option("checkpointLocation", paths.checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
@@ -153,25 +146,19 @@ MESSAGE_COLUMNS = ("partition int, offset bigint, id bigint, timestamp timestamp
                    "reason string, batch_id bigint, accepted boolean")
 
 
-def create_tables(spark: SparkSession, paths: IngestPaths) -> None:
-    """Create the (empty) event and reject tables when they do not exist yet."""
-    if not store.exists(spark, paths.messages):
-        spark.createDataFrame([], MESSAGE_COLUMNS).write.mode("errorifexists") \
-            .partitionBy("batch_id", "accepted").parquet(paths.messages)
-
-
-def _typed(spark: SparkSession, paths: IngestPaths, accepted: bool) -> DataFrame:
-    return (spark.read.schema(MESSAGE_COLUMNS).parquet(paths.messages)
-            .where(F.col("accepted") == F.lit(accepted)))
+def message_table(spark: SparkSession, paths: IngestPaths) -> BatchTable:
+    """All typed messages; it exists from the start of the first ingest."""
+    return BatchTable(spark, paths.messages, MESSAGE_COLUMNS, ("accepted",))
 
 
 def read_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The event table: one row per accepted message."""
-    return _typed(spark, paths, True).select(
+    return message_table(spark, paths).read().where("accepted").select(
         "partition", "offset", "id", "timestamp", "event_type", "bpm", "device_id",
         "ingested_at")
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The reject table: one row per rejected message, with the reason."""
-    return _typed(spark, paths, False).select("partition", "offset", "reason")
+    rejected = ~F.col("accepted") & (F.col("reason") != decode.TOMBSTONE)
+    return message_table(spark, paths).read().where(rejected).select("partition", "offset", "reason")

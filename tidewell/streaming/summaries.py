@@ -6,8 +6,9 @@
 * Last-N per device: each task first drops all but a device's N latest events,
   so a busy device is not one hot task; a stateful operator then keeps at most N
   (id, time, bpm) rows per device in the checkpointed state store and emits the device's
-  summary when it receives events; each batch's updates are written to the
-  batch's own partition, so a replayed batch rewrites only itself.
+  summary when it receives events.
+* Both store each batch's updates in a table that keeps only a device's latest row
+  whenever it merges batches, so a read doesn't slow down with their number.
 * Cursor refresh: when the newest id passes the stored cursor, summarise the
   last N events and advance the cursor, at most once per trigger interval.
 """
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.operators import events as event_ops
 from tidewell.sources import store
+from tidewell.sources.batches import BatchTable
 from tidewell.sources.tables import HR_EVENT_LOG
 
 REFRESH_INTERVAL = "30 seconds"
@@ -46,22 +48,35 @@ def running_stats(accepted: DataFrame) -> DataFrame:
 RUNNING_STATS_COLUMNS = "device_id string, consumed bigint, last_bpm int"
 
 
+def _latest_per_device(updates: DataFrame) -> DataFrame:
+    """Each device's row from the latest batch that updated it."""
+    rest = [c for c in updates.columns if c != "device_id"]
+    return (updates.groupBy("device_id").agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("s"))
+            .select("device_id", "s.*"))
+
+
+def _latest_table(spark: SparkSession, table_dir: str, columns: str) -> BatchTable:
+    return BatchTable(spark, table_dir, columns + ", batch_id bigint", combine=_latest_per_device)
+
+
+def _appending(table: BatchTable):
+    """A batch function that stores the updates of each micro-batch."""
+    def write(updates: DataFrame, batch_id: int) -> None:
+        table.append(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    return write
+
+
 def start_running_stats(accepted: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = True,
                         interval: str = "5 seconds") -> StreamingQuery:
     """Keep the running stats; each trigger writes only the devices it changed.
 
-    Update mode: a batch's changed rows go to the batch's own partition, so the
-    output per trigger grows with the devices that sent messages, not with all
-    devices, and a replayed batch rewrites only itself.
+    Update mode: the output per trigger grows with the devices that sent
+    messages, not with all devices.
     """
-    def write(updates: DataFrame, batch_id: int) -> None:
-        (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_dir))
-
+    table = _latest_table(accepted.sparkSession, table_dir, RUNNING_STATS_COLUMNS)
     writer = (running_stats(accepted).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
+              .foreachBatch(_appending(table)).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()
@@ -69,12 +84,8 @@ def start_running_stats(accepted: DataFrame, table_dir: str, checkpoint: str,
 
 def read_running_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current running stats: each device's row from the latest batch that changed it."""
-    schema = RUNNING_STATS_COLUMNS + ", batch_id bigint"
-    updates = (spark.read.schema(schema).parquet(table_dir) if store.exists(spark, table_dir)
-               else spark.createDataFrame([], schema))
-    return (updates.groupBy("device_id")
-            .agg(F.max_by(F.struct("consumed", "last_bpm"), F.col("batch_id")).alias("s"))
-            .select("device_id", "s.consumed", "s.last_bpm"))
+    table = _latest_table(spark, table_dir, RUNNING_STATS_COLUMNS)
+    return _latest_per_device(table.read()).drop("batch_id")
 
 
 LAST_N_STATE = "ids array<bigint>, ts array<bigint>, bpm array<int>"
@@ -158,14 +169,10 @@ def last_n_updates(log_stream: DataFrame, n: int = event_ops.LAST_N) -> DataFram
 def start_last_n_per_device(log_stream: DataFrame, table_dir: str, checkpoint: str,
                             n: int = event_ops.LAST_N, available_now: bool = True,
                             interval: str = REFRESH_INTERVAL) -> StreamingQuery:
-    """Keep per-device last-n summaries; each batch's updated rows go to its own partition."""
-    def write(updates: DataFrame, batch_id: int) -> None:
-        (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_dir))
-
+    """Keep per-device last-n summaries; each batch stores those that it updated."""
+    table = _latest_table(log_stream.sparkSession, table_dir, LAST_N_OUTPUT)
     writer = (last_n_updates(log_stream, n).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
+              .foreachBatch(_appending(table)).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
     return writer.start()
@@ -173,13 +180,7 @@ def start_last_n_per_device(log_stream: DataFrame, table_dir: str, checkpoint: s
 
 def last_n_device_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current summary per device: its row from the latest batch that updated it."""
-    schema = LAST_N_OUTPUT + ", batch_id bigint"
-    updates = (spark.read.schema(schema).parquet(table_dir) if store.exists(spark, table_dir)
-               else spark.createDataFrame([], schema))
-    latest = (updates.groupBy("device_id")
-              .agg(F.max_by(F.struct(*[c for c in updates.columns if c != "device_id"]),
-                            F.col("batch_id")).alias("s"))
-              .select("device_id", "s.*"))
+    latest = _latest_per_device(_latest_table(spark, table_dir, LAST_N_OUTPUT).read())
     return latest.select(
         "device_id", "event_count", "avg_bpm", "max_bpm", "min_bpm",
         F.timestamp_micros("earliest_us").alias("earliest"),

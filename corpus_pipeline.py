@@ -3,7 +3,8 @@
 ``run`` applies them to the ``documents`` table of a folder.  Every stage is a
 function of the session, its documents and the folder, which also holds the
 ``labels`` and ``benchmark`` tables.  All but the last return documents with the
-columns they came with.
+columns they came with.  Each row is a document of its own: ids that repeat or are
+missing, and columns of any name, change nothing about what happens to a text.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm import bpe_codec, decontaminate, personal_data, quality, simhash
-from tidewell.llm.frames import written
+from tidewell.llm.frames import NumberedRows, written
 from tidewell.llm.jobs import (
     QUALITY_FOLDS,
     QUALITY_HELD_OUT,
@@ -25,21 +26,26 @@ from tidewell.llm.jobs import (
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     learn = ~held_out("doc_id", QUALITY_FOLDS, QUALITY_HELD_OUT)
-    scores = quality.score_quality(docs, table(spark, sf_dir, "labels"), learn=learn)
-    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return quality.keep_good(docs, table(spark, sf_dir, "labels"), learn=learn)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest id, or the first."""
+    numbered = NumberedRows(docs, "numbered-documents")
+    groups = simhash.near_duplicates(numbered.rows, "row", numbered.place("text"))
+    ids = numbered.rows.select("row", F.col(numbered.place("doc_id")).alias("id"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row")))
+    return numbered.named(numbered.rows.join(kept.select("row"), "row", "left_semi"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of the benchmark."""
-    found = decontaminate.find_benchmark_words(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    numbered = NumberedRows(docs, "numbered-documents")
+    found = decontaminate.find_benchmark_words(numbered.rows, table(spark, sf_dir, "benchmark"),
+                                               "row", text_col=numbered.place("text"))
+    leaked = found.where("contaminated").select(F.col("doc_id").alias("row"))
+    return numbered.named(numbered.rows.join(leaked, "row", "left_anti"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,3 +60,35 @@ def test_run_returns_tokens_of_what_is_left(spark, tmp_path):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(range(60)) <= set(found) and all(r.exact for r in found.values())
     assert found[5].token_ids == library.encode(texts[5], add_special_tokens=False).ids
+
+
+def test_rows_are_judged_one_by_one(spark, tmp_path):
+    """Ids that repeat or are missing, and columns named like those that operators make."""
+    texts = made_up_corpus(str(tmp_path), spark)
+    junk, leak, clean = texts[60], texts[102], texts[7]
+    rows = [(1, junk), (1, clean), (1, clean), (None, leak), (None, texts[9]), (None, texts[9]), (5, "mail a@made-up.example now"),
+            (5, "longer text with b@made-up.example in it"), (None, "ask c@made-up.example"), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", len(t or ""), "x", 0, "y") for i, t in rows],
+                                 "doc_id long, text string, lang string, n_chars long, found_id string, row int, spans string")
+    stages = dict(corpus_pipeline.STAGES)
+
+    def after(stage, docs):
+        kept = stages[stage](spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr)
+
+    # The model learns from the corpus, in which most ids have one text.
+    corpus = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    extra = spark.createDataFrame([(60, clean), (61, junk), (None, junk), (None, leak)], "doc_id long, text string")
+    good = after("quality classifier", corpus.unionByName(extra, allowMissingColumns=True))
+    assert good.count((60, clean)) == 1 and good.count((None, leak)) == 1 and not {60, 61, None} & {
+        i for i, text in good if text == junk}
+    single = after("near-duplicates", docs)
+    # Texts without words have equal fingerprints, like any others.
+    assert single.count((1, clean)) == 1 and single.count((None, texts[9])) == 1 and (1, junk) in single
+    assert sum(text in (None, "") for _, text in single) == 1
+    assert after("benchmark decontamination", docs) == sorted([r for r in rows if r[1] != leak], key=repr)
+    masked = after("personal data", docs)
+    expected = [(i, t and t.replace("a@made-up.example", "[email]").replace("b@made-up.example", "[email]")
+                 .replace("c@made-up.example", "[email]")) for i, t in rows]
+    assert masked == sorted(expected, key=repr)

@@ -87,3 +87,23 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = run_dir(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class NumberedRows:
+    """A table whose rows are told apart by a number, so that ids may repeat or be missing.
+
+    It is written once, as row numbers are only certain to stay in a stored table.
+    """
+
+    def __init__(self, df: DataFrame, step: str):
+        self.columns = df.columns
+        self.rows = written(df.toDF(*[f"c{i}" for i in range(len(self.columns))])
+                            .withColumn("row", F.monotonically_increasing_id()), step)
+
+    def place(self, column: str) -> str:
+        """What ``column`` is called in ``rows``."""
+        return f"c{self.columns.index(column)}"
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the original table."""
+        return rows.select(*[f"c{i}" for i in range(len(self.columns))]).toDF(*self.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import words
 from tidewell.llm.decontaminate import shingle_bitmap, shingle_counts
-from tidewell.llm.frames import joined, map_texts, pick, written
+from tidewell.llm.frames import NumberedRows, joined, map_texts, pick, written
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -218,14 +218,18 @@ def mask(text: str | None, spans: list[dict]) -> str | None:
     return "".join([*parts, text[end:]])
 
 
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the personal data in each text replaced by its kind; ids must be unique."""
-    found = (find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans")))
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the personal data in each text replaced by its kind.
+
+    Every row gives one row, whether or not it has an id of its own; null texts stay null.
+    """
+    numbered = NumberedRows(docs, "numbered-texts")
+    text = numbered.place(text_col)
+    found = (find_personal_data(numbered.rows, "row", text).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("row"), "spans"))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else mask(t, list(s)) for t, s in zip(texts, spans)], dtype=object)
 
-    return (docs.join(found, docs[id_col] == found["found_id"], "left")
-            .withColumn(text_col, masked(text_col, "found_spans")).select(*docs.columns))
+    return numbered.named(numbered.rows.join(found, "row", "left").withColumn(text, masked(text, "spans")))

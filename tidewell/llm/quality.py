@@ -9,7 +9,10 @@ That share is the class prior.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,19 +97,18 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return weights
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-                  prior: float | None = None, id_col: str = "doc_id", text_col: str = "text",
-                  label_id_col: str = "doc_id", label_col: str = "quality",
-                  sample_positive: int = SAMPLE_POSITIVE,
-                  sample_unlabelled: int = SAMPLE_UNLABELLED) -> DataFrame:
-    """A score from 0 to 1 for each text, higher for better: ``doc_id, score, predicted``.
+def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
+                prior: float | None = None, id_col: str = "doc_id", text_col: str = "text",
+                label_id_col: str = "doc_id", label_col: str = "quality",
+                sample_positive: int = SAMPLE_POSITIVE,
+                sample_unlabelled: int = SAMPLE_UNLABELLED) -> np.ndarray:
+    """The weights of a quality model, fitted on a bounded sample in hash order.
 
     ``learn`` (a condition on ``doc_id``) limits the rows that the model learns
     from.  ``prior`` is the share of good text; without it, it is estimated as
-    the share of label 1 among the labelled rows learned from.  The model is
-    fitted on a bounded sample in hash order; every text is scored, whole.  Null
-    and empty texts get the score of a text without texture.  Without trusted
-    positives or unlabelled text, every score is the prior, or 0.5.
+    the share of label 1 among the labelled rows learned from.  Of rows that share
+    an id, the sample has one.  Without trusted positives or unlabelled text,
+    every text will score the prior, or 0.5.
     """
     source = pick(docs, doc_id=id_col, text=text_col)
     known = (pick(labels, doc_id=label_id_col, label=label_col)
@@ -125,30 +127,67 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     web = web.orderBy(order, "doc_id").limit(sample_unlabelled)
     # At most sample_positive + sample_unlabelled ids: small enough to broadcast.
     chosen = (trusted.select("doc_id", F.lit(True).alias("trusted"))
-              .unionAll(web.select("doc_id", F.lit(False).alias("trusted"))))
+              .unionAll(web.select("doc_id", F.lit(False).alias("trusted")))).distinct()
 
     def textures(batch):
-        for first, last, rows in _textures(text_bytes(batch.column(1))):
-            yield {"trusted": batch.column(0)[first:last],
+        for first, last, rows in _textures(text_bytes(batch.column(2))):
+            yield {"doc_id": batch.column(0)[first:last], "trusted": batch.column(1)[first:last],
                    "texture": [row.tobytes() for row in rows]}
 
-    sample = map_texts(source.join(F.broadcast(chosen), "doc_id").select("trusted", "text"),
-                       "trusted boolean, texture binary", textures).toPandas()
+    sample = (map_texts(source.join(F.broadcast(chosen), "doc_id").select("doc_id", "trusted", "text"),
+                        f"doc_id {dict(source.dtypes)['doc_id']}, trusted boolean, texture binary", textures)
+              .groupBy("doc_id", "trusted").agg(F.min("texture").alias("texture"))
+              .toPandas().sort_values(["trusted", "doc_id"]))
     rows = (np.frombuffer(b"".join(sample["texture"]), np.float32).reshape(-1, FEATURES)
             if len(sample) else np.empty((0, FEATURES), np.float32))
     is_trusted = sample["trusted"].to_numpy(bool)
     if is_trusted.any() and not is_trusted.all():
-        weights = fit(rows[is_trusted], rows[~is_trusted], prior)
-    else:
-        weights = np.zeros(FEATURES + 1, np.float32)
-        share = min(max(prior, 1e-6), 1 - 1e-6)
-        weights[-1] = np.log(share / (1 - share))
+        return fit(rows[is_trusted], rows[~is_trusted], prior)
+    weights = np.zeros(FEATURES + 1, np.float32)
+    share = min(max(prior, 1e-6), 1 - 1e-6)
+    weights[-1] = np.log(share / (1 - share))
+    return weights
+
+
+def _scores(column: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Scores of consecutive ranges of texts."""
+    for first, last, found in _textures(text_bytes(column)):
+        yield first, last, 1 / (1 + np.exp(-(found.astype(np.float64) @ weights[:-1] + weights[-1])))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  **options) -> DataFrame:
+    """A score from 0 to 1 for each text, higher for better: ``doc_id, score, predicted``.
+
+    ``options`` are those of :func:`fit_quality`.  Every text is scored, whole.  Null
+    and empty texts get the score of a text without texture.
+    """
+    source = pick(docs, doc_id=id_col, text=text_col)
+    weights = fit_quality(docs, labels, id_col=id_col, text_col=text_col, **options)
 
     def scores(batch):
-        for first, last, found in _textures(text_bytes(batch.column(1))):
-            values = 1 / (1 + np.exp(-(found.astype(np.float64) @ weights[:-1] + weights[-1])))
+        for first, last, values in _scores(batch.column(1), weights):
             yield {"doc_id": batch.column(0)[first:last], "score": values,
                    "predicted": (values >= 0.5).astype(np.int32)}
 
     return map_texts(source, f"doc_id {dict(source.dtypes)['doc_id']}, score double, predicted int",
                      scores)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text scores 0.5 or more, with all their columns.
+
+    Each row is judged by its own text as it passes, so ids may repeat or be missing.
+    ``options`` are those of :func:`fit_quality`.
+    """
+    weights = fit_quality(docs, labels, text_col=text_col, **options)
+    place = docs.columns.index(text_col)
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = np.concatenate([values for *_, values in _scores(batch.column(place), weights)])
+                yield batch.filter(pa.array(scores >= 0.5))
+
+    return rows.mapInArrow(good, rows.schema).toDF(*docs.columns)

@@ -39,26 +39,25 @@ def metric_correlations(daily: DataFrame, metrics: Sequence[str] = CORRELATION_M
                         keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Sample Pearson r per subject for every metric pair, over rows where both are set.
 
-    One aggregation by subject gives the count, covariance and standard
-    deviations of all pairs at once, each over the rows where both are set; its
-    one row per subject is then unpivoted.  r is NULL below two pairs or when
-    either side is constant (zero standard deviation).
+    Every row gives one small row for each pair, and these are combined within
+    each task before the shuffle.  (All pairs side by side would take more
+    aggregates than Spark generates code for.)  r is NULL below two pairs or
+    when either side is constant (zero standard deviation).
     """
     keys = list(keys)
 
     def pair(metric_x: str, metric_y: str) -> Column:
         x, y = F.col(metric_x).cast("double"), F.col(metric_y).cast("double")
         both = x.isNotNull() & y.isNotNull()
-        x, y = F.when(both, x), F.when(both, y)
         return F.struct(F.lit(metric_x).alias("metric_x"), F.lit(metric_y).alias("metric_y"),
-                        F.count_if(both).alias("n_pairs"), F.covar_samp(x, y).alias("c"),
-                        F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+                        F.when(both, x).alias("x"), F.when(both, y).alias("y"))
 
-    stats = (daily.groupBy(*keys)
-             .agg(F.array(*[pair(mx, my) for mx, my in combinations(metrics, 2)]).alias("pairs"))
-             .select(*keys, F.inline("pairs")))
+    pairs = daily.select(*keys, F.inline(F.array(*[pair(mx, my) for mx, my in combinations(metrics, 2)])))
     r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("c"), F.col("sx") * F.col("sy")))
-    return stats.select(*keys, "metric_x", "metric_y", "n_pairs", r.alias("r"))
+    return (pairs.groupBy(*keys, "metric_x", "metric_y")
+            .agg(F.count("x").alias("n_pairs"), F.covar_samp("x", "y").alias("c"),
+                 F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+            .select(*keys, "metric_x", "metric_y", "n_pairs", r.alias("r")))
 
 
 def weekly_trend(weekly: DataFrame, metrics: Sequence[str] = TREND_METRICS,

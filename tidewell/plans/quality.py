@@ -32,16 +32,22 @@ def tested_relations(spark: SparkSession, data_dir: str, warehouse: str) -> dict
     }, warehouse)
 
 
+def declared_relations(raw: Raw) -> dict[str, DataFrame]:
+    """The same relations unwritten, for single checks, which read few of their columns."""
+    return {"stg_sleep": raw.stg_sleep(), "stg_activity": raw.stg_activity(),
+            "stg_weather": raw.stg_weather(), "stg_commits": raw.stg_commits(("sha",)),
+            "daily_health_weather": raw.daily_health_weather(), "commit_counts": raw.commit_counts(),
+            "daily_wellness": raw.daily_wellness(), "weekly_summary": raw.weekly_summary()}
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of each declared not-null column."""
-    return quality.check_not_null(
-        tested_relations(spark, data_dir, run_dir(spark, "check_not_null")))
+    return quality.check_not_null(declared_relations(Raw(spark, data_dir)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeating within a subject in columns declared unique."""
-    return quality.check_unique(
-        tested_relations(spark, data_dir, run_dir(spark, "check_unique")))
+    return quality.check_unique(declared_relations(Raw(spark, data_dir)))
 
 
 def check_sleep_duration(spark: SparkSession, data_dir: str) -> DataFrame:

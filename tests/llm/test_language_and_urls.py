@@ -58,3 +58,20 @@ def test_templates_are_rejected_by_their_labels(spark):
     found = {r.page_id: r.verdict for r in urls.judge_urls(pages, (), bad_col="host").collect()}
     assert found[30] == "block" and found[130] == "allow"
     assert found[300] == "block" and found[301] == "allow"
+
+
+def test_labels_speak_for_branches_that_are_alike(spark):
+    """Unlabelled branches take the verdict of what they merge with, at any depth."""
+    deep = "a/b/c/d/e"
+    rows = [(i, f"http://shop.org/{deep}/casino/{i}", 1) for i in range(60)]
+    rows += [(100 + i, f"http://shop.org/{deep}/poker/{i}", None) for i in range(20)]
+    rows += [(200 + i, f"http://shop.org/{deep}/help/{name}", None) for i, name in enumerate(("faq", "terms") * 10)]
+    rows += [(300 + i, f"http://shop.org/{deep}/prices/{i}", 0) for i in range(60)]
+    pages = spark.createDataFrame([(i, u, b) for i, u, b in rows if i < 300], "page_id long, url string, bad int")
+    found = {r.page_id: (r.verdict, r.template) for r in urls.judge_urls(pages, (), bad_col="bad").collect()}
+    assert {v for i, v in found.items() if i < 200} == {("block", f"/{deep}/~/*")}
+    assert {v[0] for i, v in found.items() if i >= 200} == {"allow"}
+    # Branches whose labels differ stay apart, however alike their pages are.
+    pages = spark.createDataFrame([r for r in rows if not 100 <= r[0] < 300], "page_id long, url string, bad int")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, (), bad_col="bad").collect()}
+    assert {v for i, v in found.items() if i < 60} == {"block"} and {v for i, v in found.items() if i >= 300} == {"allow"}

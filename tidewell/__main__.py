@@ -13,9 +13,19 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidewell.plans import builds, events, nightly, quality, reports, streams, wellness
+from tidewell.plans import (
+    builds,
+    events,
+    landed,
+    nightly,
+    publish,
+    quality,
+    reports,
+    streams,
+    wellness,
+)
 
-JOB_MODULES = (wellness, reports, quality, events, builds, streams, nightly)
+JOB_MODULES = (wellness, reports, quality, events, builds, landed, publish, streams, nightly)
 
 
 def jobs() -> dict:

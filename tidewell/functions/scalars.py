@@ -91,3 +91,12 @@ def epoch_seconds_to_instant(c) -> Column:
     """The instant ``c`` seconds after 1970-01-01 UTC; NULL when it cannot be represented."""
     c = _col(c)
     return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
+
+
+def iso_instant(c) -> Column:
+    """ISO-8601 date-time text as an instant: its offset counts, and text without one is UTC.
+
+    Text that is not a valid date-time is NULL.
+    """
+    c = _col(c)
+    return F.when(c.rlike(ISO_DATETIME_TEXT), F.try_to_timestamp(c))

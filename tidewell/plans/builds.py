@@ -9,6 +9,7 @@ lineage, and a lost executor only recomputes from the last written layer.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.rows import spread
-from tidewell.operators import incremental, mart_refresh, marts, staging
+from tidewell.operators import erasure, incremental, mart_refresh, marts, staging
 from tidewell.plans.common import Raw
 from tidewell.session import prepare, run_dir, shared_dir
 from tidewell.sources import landing, responses, store
@@ -227,3 +228,40 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.apply(spread(new.responses))
     new.mark_applied()
     return stored.daily.read()
+
+
+# The backfill's example: responses fetched from this time on came after the stored marts.
+BACKFILL_CUTOFF = dt.datetime(2025, 10, 15, tzinfo=dt.timezone.utc)
+BACKFILL_DAYS = (dt.date(2025, 10, 14), dt.date(2025, 10, 22))
+
+
+def mart_day_backfill(spark: SparkSession, data_dir: str, cutoff: dt.datetime = BACKFILL_CUTOFF,
+                      first_day: dt.date = BACKFILL_DAYS[0], last_day: dt.date = BACKFILL_DAYS[1]) -> DataFrame:
+    """Marts as of ``cutoff``, with a range of days rebuilt from all responses since.
+
+    Returns the daily mart; the weekly one is stored beside it, with the weeks of the range
+    computed anew.
+    """
+    landed = Raw(spark, data_dir).responses().where(F.col("feed").isin(*mart_refresh.FEEDS))
+    stored = mart_refresh.StoredMarts(spark, run_dir(spark, "mart_day_backfill"))
+    late = F.col("fetched_at") >= F.lit(cutoff)
+    stored.apply(landed.where(~late))
+    stored.take_in(landed.where(late))
+    stored.backfill(first_day, last_day)
+    return stored.daily.read()
+
+
+def withdrawn_subject_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables without the people who have withdrawn, and rebuild the marts from these.
+
+    Returns the rows erased from and kept in each table.
+    """
+    raw, folder = Raw(spark, data_dir), run_dir(spark, "withdrawn_subject_erasure")
+    tables = {name: raw.table(name) for name in erasure.TABLES}
+    kept = erasure.erase(tables, folder)
+    build_marts_from(spark, {
+        "stg_sleep": staging.stg_sleep(kept["sleep_records"]),
+        "stg_weather": staging.stg_weather(kept["weather_observations"]),
+        "stg_commits": staging.stg_commits(staging.flatten_push_commits(kept["repo_events"])),
+    }, os.path.join(folder, "marts"))
+    return erasure.report(tables, kept)

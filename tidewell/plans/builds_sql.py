@@ -156,3 +156,10 @@ commit_counts AS (
   FROM latest_events GROUP BY ALL),
 {DAILY_WELLNESS_CTE}
 SELECT * FROM daily_wellness"""
+
+# The marts as of the cutoff, but with the days of the range as a full rebuild gives them.
+_EARLY_MARTS_SQL = INCREMENTAL_MARTS_REFRESH_SQL.replace(
+    "api_responses", "(SELECT * FROM api_responses WHERE fetched_at < TIMESTAMPTZ '2025-10-15 00:00:00+00')")
+_IN_RANGE = "day BETWEEN DATE '2025-10-14' AND DATE '2025-10-22'"
+MART_DAY_BACKFILL_SQL = f"""SELECT * FROM ({INCREMENTAL_MARTS_REFRESH_SQL}) WHERE {_IN_RANGE}
+UNION ALL SELECT * FROM ({_EARLY_MARTS_SQL}) WHERE NOT {_IN_RANGE}"""

@@ -7,9 +7,10 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewell.operators import quality, staging
-from tidewell.plans.builds import build_marts_from
+from tidewell.operators import quality, quality_history, staging
+from tidewell.plans.builds import build_marts_from, warehouse_dir
 from tidewell.plans.common import Raw
 from tidewell.session import run_dir
 from tidewell.sources import store
@@ -168,3 +169,18 @@ def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "data_test_run")
     relations = tested_relations(spark, data_dir, os.path.join(out, "marts"))
     return run_data_tests(spark, relations, out)
+
+
+def quality_over_time(spark: SparkSession, data_dir: str, first_day: dt.date | None = None,
+                      last_day: dt.date | None = None) -> DataFrame:
+    """Check each day of the feeds by itself, keep the results, and tell since when checks fail.
+
+    With bounds, only these days are checked, and the stored results of all others stay.
+    """
+    raw = Raw(spark, data_dir)
+    relations = {"stg_sleep": raw.stg_sleep().withColumn("check_day", F.col("day")),
+                 "stg_activity": raw.stg_activity().withColumn("check_day", F.col("day")),
+                 "stg_weather": raw.stg_weather().withColumn("check_day", F.to_date("fetched_at"))}
+    history = quality_history.record(quality_history.results_by_day(relations),
+                                     warehouse_dir(spark, "quality_history", data_dir), first_day, last_day)
+    return quality_history.with_failing_since(history)

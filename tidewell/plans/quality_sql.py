@@ -133,3 +133,26 @@ counts AS ({chr(10).join(('UNION ALL ' if i else '') + f"SELECT '{n}' AS test_na
                           for i, (n, q) in enumerate(_TEST_COUNTS))})
 SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM counts"""
+
+
+def _daily_rule(suite, rule: str, column: str, checked: str, unexpected: str, share: float) -> str:
+    day = "CAST(fetched_at AS DATE)" if suite.relation == "stg_weather" else "day"
+    return (f"SELECT '{suite.name}' AS suite, '{rule}' AS rule, '{column}' AS column_name, {day} AS check_day, "
+            f"{checked} AS checked, count(*) FILTER (WHERE {unexpected}) AS unexpected, "
+            f"{checked} = 0 OR 1 - unexpected / {checked} >= {share} AS success FROM {suite.relation} GROUP BY {day}")
+
+
+_DAILY_RULES = [_daily_rule(s, "not_null", c, "count(*)", f"{c} IS NULL", 1) for s in SUITES for c in s.not_null]
+_DAILY_RULES += [_daily_rule(s, "between", c, f"count({c})", f"{c} NOT BETWEEN {low} AND {high}", s.mostly)
+                 for s in SUITES for c, low, high in s.ranges]
+
+# A series of failures begins with the first one after the last success.
+QUALITY_OVER_TIME_SQL = f"""WITH {SUITE_RELATIONS}, results AS ({" UNION ALL ".join(_DAILY_RULES)})
+SELECT *, CASE WHEN NOT success THEN (
+    SELECT min(f.check_day) FROM results f
+    WHERE (f.suite, f.rule, f.column_name) = (r.suite, r.rule, r.column_name) AND f.check_day <= r.check_day
+      AND f.check_day > coalesce((
+        SELECT max(g.check_day) FROM results g
+        WHERE (g.suite, g.rule, g.column_name) = (r.suite, r.rule, r.column_name)
+          AND g.success AND g.check_day < r.check_day), DATE '0001-01-01')) END AS failing_since
+FROM results r"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators import analytics, drivers, reports
+from tidewell.operators import analytics, drivers, reports, rhythms
 from tidewell.plans.common import Raw
+from tidewell.session import run_dir
 from tidewell.sources import responses
 
 # Counting commits, checking shas and reading push times needs only the sha leaf.
@@ -137,3 +138,14 @@ def work_recovery_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's coding streaks and the rest after them, with sleep in both."""
     raw = Raw(spark, data_dir)
     return drivers.work_recovery_cycles(raw.commit_counts(), raw.daily_wellness())
+
+
+def late_pushes_and_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sleep after coding late, by the clock hour of the evening's last push."""
+    raw = Raw(spark, data_dir)
+    return rhythms.late_pushes_and_sleep(raw.longest_sleep(), raw.table("repo_events"), raw.table("subjects"))
+
+
+def weekly_rhythm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of people whose weeks follow a similar rhythm of sleep and coding."""
+    return rhythms.rhythm_groups(Raw(spark, data_dir).daily_wellness(), run_dir(spark, "weekly_rhythm_groups"))

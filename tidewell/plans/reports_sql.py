@@ -243,3 +243,21 @@ SELECT subject_id, work_start, work_end, work_days, commits,
   (SELECT avg(sleep_score) FROM daily_wellness d WHERE d.subject_id = c.subject_id
      AND d.day > work_end AND d.day < following) AS rest_sleep_score
 FROM cycles c"""
+
+
+LATE_PUSHES_AND_SLEEP_SQL = f"""WITH {STG_SLEEP_CTE}, {LONGEST_CTE},
+nights AS (
+  SELECT subject_id, day, time_zone, total_sleep_duration / 3600.0 AS hours,
+    avg(total_sleep_duration / 3600.0) OVER (PARTITION BY subject_id) AS usual
+  FROM longest JOIN subjects USING (subject_id)
+  WHERE total_sleep_duration IS NOT NULL AND time_zone IN (SELECT name FROM pg_timezone_names())),
+pushes AS (
+  SELECT subject_id, TRY_CAST(created_at AS TIMESTAMPTZ) AS pushed FROM repo_events WHERE type = 'PushEvent'),
+last_pushes AS (
+  SELECT subject_id, day, arg_max(hour(timezone(time_zone, pushed)), pushed) AS last_push_hour
+  FROM nights JOIN pushes USING (subject_id)
+  WHERE timezone(time_zone, pushed) >= day - INTERVAL 12 HOUR AND timezone(time_zone, pushed) < day + INTERVAL 6 HOUR
+  GROUP BY ALL)
+SELECT CAST(last_push_hour AS INTEGER) AS last_push_hour, count(*) AS nights, count(DISTINCT subject_id) AS subjects,
+  avg(hours) AS avg_sleep_hours, round(avg(hours - usual), 6) AS avg_difference
+FROM nights LEFT JOIN last_pushes USING (subject_id, day) GROUP BY ALL"""

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.rows import spread
 from tidewell.plans.builds import warehouse_dir
+from tidewell.plans.common import Raw
 from tidewell.session import prepare, run_dir
 from tidewell.sources import store
 from tidewell.sources.tables import HR_EVENT_LOG, table_path
-from tidewell.streaming import chain, decode, ingest, summaries
+from tidewell.streaming import chain, decode, hourly, ingest, summaries
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +145,14 @@ def heart_rate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     Every run resumes where the last one over the same folder stopped.
     """
     return chain.run(_topic(spark, data_dir), warehouse_dir(spark, "heart_rate_chain", data_dir))
+
+
+def live_heart_rate_vs_resting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring new readings into each person's hourly heart rates, set against their resting rate.
+
+    Every run resumes where the last one over the same folder stopped.
+    """
+    raw = Raw(spark, data_dir)
+    rates = hourly.HourlyRates(spark, warehouse_dir(spark, "hourly_heart_rate", data_dir))
+    rates.start(_topic(spark, data_dir)).awaitTermination()
+    return hourly.against_resting(rates.read(), raw.table("subjects"), raw.longest_sleep())

@@ -42,8 +42,9 @@ def test_backfill_changes_only_its_days_and_their_weeks(spark, sf_tiny):
 def test_erasure_by_person_and_device(spark, sf_small):
     raw = Raw(spark, sf_small)
     tables = {name: raw.table(name) for name in erasure.TABLES}
-    people = tables["subjects"].where("device_id is not null").orderBy("subject_id").collect()
-    gone, stays, shared = people[0], people[1], people[2]
+    worn = tables["subjects"].where("device_id is not null")
+    gone = worn.join(tables["api_responses"], "subject_id", "left_semi").orderBy("subject_id").first()
+    stays, shared = worn.where(F.col("subject_id") != gone.subject_id).orderBy("subject_id").take(2)
     # Made up for the test: one person withdraws, and so does one whose device somebody else has, too.
     own = F.when(F.col("subject_id") == shared.subject_id, stays.device_id).otherwise(F.col("device_id"))
     status = F.when(F.col("subject_id").isin(gone.subject_id, shared.subject_id), "withdrawn").otherwise(F.col("status"))

@@ -26,6 +26,22 @@ def test_texts_without_letters_or_known_languages(spark):
     assert language.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_short_words_and_texts_like_none(spark):
+    rows = [(1, "the cat and the dog", "en"), (1, "on the mat", "en"), (2, "der Hund und die Katze", "de")]
+    asked = [(3, "the"), (4, "der"), (5, "Und"), (6, "x"), (7, "жук")]
+    docs = spark.createDataFrame([*rows, *((i, text, None) for i, text in asked)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs).where("doc_id > 2").collect()}
+    assert found == {3: "en", 4: "de", 5: "de", 6: "de", 7: "de"}
+
+
+def test_a_repeated_id_does_not_enlarge_the_sample(spark):
+    # Of a thousand texts with one id, five are learned from: at most five can be told from the rest.
+    docs = spark.range(1000).selectExpr("1L as doc_id", "repeat(sha2(cast(id as string), 256), 2) as text", "'a' as lang")
+    filters = language.learn_filters(docs, sample_texts=5)
+    texts = [r.text for r in docs.collect()]
+    assert sum(filters.shares(t.encode())[0] > 0.9 for t in texts) == 5
+
+
 def test_many_languages_use_several_mask_columns():
     texts = [f"{chr(97 + i // 9)}{chr(107 + i % 9)}" * 20 for i in range(70)]
     filters = language.Filters([f"l{i}" for i in range(70)],

@@ -5,6 +5,9 @@ language sets that language's bit in a few slots; looking an n-gram up and
 combining its slots with AND returns all languages that contain it at once.  A
 text's n-grams are counted for each language, the share that a filter would
 return by chance is taken off, and the largest share decides.
+
+Texts begin and end like words do, after and before a space, so that one of a single
+short word has an n-gram too.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ SLOT_BITS = 20
 # The filters are learned from so many texts of each language at most, and hold
 # so many n-grams of each.
 SAMPLE_TEXTS = 400
+# A hash lets this many times the sample through, so that few texts are left to rank.
+DRAWN = 4
 SAMPLE_GRAMS = 40_000
 # A language contains an n-gram if its share there is at least this part of the
 # share in the language where it is most common.
@@ -70,7 +75,7 @@ class Filters:
 
     def shares(self, text: bytes) -> np.ndarray:
         """For each language, the share of the text's n-grams it contains, less chance hits."""
-        data = np.frombuffer(text, np.uint8)
+        data = np.frombuffer(b" " + text + b" ", np.uint8)
         hits, total = np.zeros(len(self.languages)), 0
         for at in range(0, len(data), SCAN_BYTES):
             first, second = slots(grams(data[at:at + SCAN_BYTES + GRAM_BYTES - 1]))
@@ -86,21 +91,28 @@ class Filters:
 def learn_filters(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS,
                   sample_grams: int = SAMPLE_GRAMS) -> Filters:
     """Filters from ``doc_id, text, lang``, using a bounded sample of each language's texts."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts)
-              .select("doc_id").distinct())
+    known = docs.where("lang is not null and text is not null")
+    # One row for each language, so small enough to broadcast.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts")).toPandas()
+    shares = docs.sparkSession.createDataFrame(
+        [(lang, min(1.0, DRAWN * sample_texts / n)) for lang, n in zip(sizes["lang"], sizes["texts"])],
+        "lang string, share double")
+    # The text is part of the hash, so rows that share an id are drawn one by one.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    drawn = (known.withColumn("draw", place).join(F.broadcast(shares), "lang")
+             .where(F.col("draw") < F.col("share") * (1 << 30)))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id", "text")
+    sample = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts)
 
     def counted(batch):
-        texts, languages = text_bytes(batch.column(0)), batch.column(1).to_pylist()
-        for language in dict.fromkeys(languages):
-            own = [grams(np.frombuffer(t, np.uint8)) for t, x in zip(texts, languages) if x == language]
+        texts, spoken = text_bytes(batch.column(0)), batch.column(1).to_pylist()
+        for language in dict.fromkeys(spoken):
+            own = [grams(np.frombuffer(b" " + text + b" ", np.uint8))
+                   for text, x in zip(texts, spoken) if x == language]
             found, counts = np.unique(np.concatenate(own), return_counts=True)
             yield {"lang": [language] * len(found), "gram": found.view(np.int64), "n": counts}
 
-    # The sample has sample_texts ids for each language: small enough to broadcast.
-    counts = map_texts(docs.where("lang is not null").join(F.broadcast(sample), "doc_id")
-                       .select("text", "lang"), "lang string, gram long, n long", counted)
+    counts = map_texts(sample.select("text", "lang"), "lang string, gram long, n long", counted)
     common = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
             .withColumn("place", F.row_number().over(common))
@@ -120,8 +132,8 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, id_col: str
     Languages are learned from the rows whose ``lang`` is known, limited by the
     condition ``learn`` on ``doc_id``.  ``score`` is the winner's part of all
     languages' shares.  Null texts and texts without a letter are ``und`` with
-    score 0, as is everything if no language is known; ties go to the first
-    language by name.
+    score 0, as is everything if no language is known; ties, and texts that resemble
+    no language, go to the first one by name.
     """
     source = pick(docs, doc_id=id_col, text=text_col, lang=lang_col)
     filters = learn_filters(source if learn is None else source.where(learn), sample_texts)

@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import random
 import re
+import tempfile
+from hashlib import sha256
 
+from tidewell.llm import jobs
 from tidewell.llm import personal_data as pd_
 
 PLAIN = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -42,6 +45,20 @@ def test_certain_spans_match_the_plain_patterns():
         assert sorted(pd_.certain_spans(text)) == sorted(plain_spans(text)), text
 
 
+def test_digests_count_code_points_and_go_by_kind(spark):
+    texts = [None, "", "é𝄞 10.0.0.1, me@x.example", "+1 (555) 555-0100 and 4111 1111 1111 1111",
+             "b@c.example a@c.example 10.0.0.1 10.0.0.256", "nothing here"]
+    folder = tempfile.mkdtemp(prefix="documents-")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    for row in jobs.document_personal_data(spark, folder).collect():
+        certain = sorted(plain_spans(texts[row.doc_id] or ""))
+        names = ("email", "ip", "card", "phone")
+        spans = [f"{names[kind]}:{start}:{end}" for kind, start, end in certain]
+        assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(filter(None, row.spans.split(",")))
+        assert list(row)[1:5] == [sum(kind == k for kind, *_ in certain) for k in range(4)]
+
+
 def test_long_runs_take_linear_time():
     for part in ("1", "a", "a.", "1.", "@a", "+1", "1 ", "+1 "):
         pd_.certain_spans(part * (200_000 // len(part)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
-from tidewell.llm import repeats
+from tidewell.llm import jobs, repeats
 
 
 def plain_result(rows, length):
@@ -53,5 +55,13 @@ def test_matches_brute_force(spark, monkeypatch, length, scan, crowded):
             == sorted(plain_result(rows, length), key=order))
 
 
+def test_digests_of_what_is_left(spark):
+    folder = tempfile.mkdtemp(prefix="documents-")
+    rows = [r for r in made_up_rows() if r[0] is not None]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = Counter(map(tuple, jobs.documents_without_repeats(spark, folder).collect()))
+    assert found == Counter((*row, sha256(kept).hexdigest()) for *row, kept in plain_result(rows, 200))
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

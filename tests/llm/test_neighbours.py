@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tidewell.llm import jobs, neighbours
 
@@ -37,6 +39,28 @@ def test_recall_and_exact_scores(spark, sf_small):
     assert hits >= 0.9 * 5 * len(queries)
 
 
+def test_vectors_without_clusters_are_found_exactly(spark, tmp_path):
+    vectors = np.random.default_rng(5).normal(size=(30_000, 64)).astype(np.float32)
+    ids = list(range(len(vectors)))
+    pq.write_table(pa.table({"vec_id": ids, "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    found = jobs.embedding_neighbours(spark, str(tmp_path)).orderBy("query_id", "rank").toPandas()
+    found = found.groupby("query_id").vec_id.agg(list).to_dict()
+    vectors = vectors.astype(np.float64)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units[::50] @ units.T
+    cosines[np.arange(len(cosines)), ids[::50]] = -1
+    assert found == {50 * i: np.argsort(-row)[:5].tolist() for i, row in enumerate(cosines)}
+
+
+def test_repeated_rows_count_once(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(40)]
+    schema = "vec_id long, embedding array<double>"
+    once = neighbours.nearest(spark.createDataFrame(rows, schema)).orderBy("query_id", "rank").collect()
+    often = neighbours.nearest(spark.createDataFrame(rows * 7, schema)).orderBy("query_id", "rank").collect()
+    assert len(once) == 200 and often == once
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(20, 0, -1)]
